@@ -7,8 +7,10 @@ upper, half-open half, so cells are half-open ``[low, high)``; +90 and +180 are
 put in the last cell.  A shorter geohash is a prefix of the longer one, which is
 why the exposure join hashes once at length 8 and compares prefixes.
 
-Everything here is plain column arithmetic, so it stays inside whole-stage
-code generation instead of calling a Python function per row.
+The hash is plain column arithmetic: one cell index per axis, the two
+indexes interleaved through a bit-spreading lookup table, and the 40-bit code
+written in base 32 with the geohash digits.  The expression stays small and
+inside whole-stage code generation instead of calling a Python function per row.
 """
 
 from __future__ import annotations
@@ -24,67 +26,67 @@ AXIS_BITS = 20  # bits per axis at length 8
 
 
 def axis_index(value: Column, low: float, span: float, bits: int = AXIS_BITS) -> Column:
-    """Index of the half-open cell holding ``value`` on an axis cut into 2**bits cells.
-
-    The first estimate comes from a division; it is then moved by one where the
-    rounding of that division crossed a cell edge, comparing against edges that
-    are exact binary fractions.  The result is clamped to the valid index range,
-    so the upper limit of the axis falls in the last cell.
+    """Index of the half-open cell ``[low + i*w, low + (i+1)*w)`` holding ``value``.
+
+    ``w = span / 2**bits``.  The index is ``floor((value - low) * 2**bits / span)``:
+    for 32-bit coordinates (the only ones hashed) ``value - low`` is exact
+    unless ``value`` is a tiny negative number, and the single division can
+    never round across a cell edge.  A negative value is kept below the middle
+    edge, which covers the inexact case, and the result is clamped so the
+    upper limit falls in the last cell.
     """
     n = 1 << bits
-    width = span / n  # exact: span is 360 or 180, n a power of two
     v = value.cast("double")
-    est = F.floor((v - F.lit(low)) / F.lit(width)).cast("long")
-    lower_edge = F.lit(low) + est.cast("double") * F.lit(width)
-    upper_edge = F.lit(low) + (est + 1).cast("double") * F.lit(width)
-    fixed = (
-        F.when(v < lower_edge, est - 1)
-        .when(v >= upper_edge, est + 1)
-        .otherwise(est)
-    )
-    return F.least(F.greatest(fixed, F.lit(0).cast("long")), F.lit(n - 1).cast("long"))
+    idx = F.floor((v - F.lit(low)) * F.lit(float(n)) / F.lit(span)).cast("long")
+    top = F.when(v < F.lit(low + span / 2), F.lit(n // 2 - 1)).otherwise(F.lit(n - 1))
+    return F.least(F.greatest(idx, F.lit(0).cast("long")), top.cast("long"))
+
+
+def _spread(v: int, bits: int) -> int:
+    """``v`` with a zero bit inserted above each of its ``bits`` low bits."""
+    out = 0
+    for k in range(bits):
+        out |= ((v >> k) & 1) << (2 * k)
+    return out
+
+
+# Bit spreading of every 10-bit value, so a 20-bit index spreads with two lookups.
+_SPREAD_BITS = 10
+_SPREAD_TABLE = [_spread(v, _SPREAD_BITS) for v in range(1 << _SPREAD_BITS)]
+# Digits Spark's conv() writes for base 32, in value order.
+_CONV_BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+
+
+def _spread_index(index: Column) -> Column:
+    table = F.lit(_SPREAD_TABLE)
+    low_mask = (1 << _SPREAD_BITS) - 1
+    high = F.element_at(table, (F.shiftright(index, _SPREAD_BITS) + 1).cast("int"))
+    low = F.element_at(table, (index.bitwiseAND(F.lit(low_mask)) + 1).cast("int"))
+    return F.shiftleft(high.cast("long"), 2 * _SPREAD_BITS).bitwiseOR(low.cast("long"))
 
 
 def cell_from_indexes(x: Column, y: Column, length: int = CELL_LENGTH) -> Column:
-    """Geohash text from a longitude index ``x`` and a latitude index ``y``.
+    """Geohash text from a longitude index ``x`` and a latitude index ``y`` of 20 bits each.
 
-    Both indexes carry ``AXIS_BITS`` bits.  Bit ``b`` of the hash, counted from
-    the most significant, is a longitude bit when ``b`` is even and a latitude
-    bit when it is odd.  Null indexes give a null hash.
+    The 40-bit code interleaves the two indexes, longitude bit first; its
+    base-32 digits, mapped to the geohash alphabet, are the hash.
     """
-    chars = []
-    for i in range(length):
-        digit = F.lit(0).cast("long")
-        for j in range(5):
-            b = 5 * i + j
-            source = x if b % 2 == 0 else y
-            bit = F.shiftright(source, AXIS_BITS - 1 - b // 2).bitwiseAND(F.lit(1))
-            digit = digit.bitwiseOR(F.shiftleft(bit, 4 - j))
-        chars.append(F.substr(F.lit(GEOHASH_ALPHABET), digit.cast("int") + 1, F.lit(1)))
-    return F.concat(*chars)
+    code = F.shiftleft(_spread_index(x), 1).bitwiseOR(_spread_index(y))
+    digits = F.lpad(F.conv(code.cast("string"), 10, 32), CELL_LENGTH, "0")
+    cell = F.translate(digits, _CONV_BASE32_DIGITS, GEOHASH_ALPHABET)
+    return cell if length == CELL_LENGTH else F.substr(cell, F.lit(1), F.lit(length))
 
 
-def with_geohash(df: DataFrame, lat: str, lon: str, out: str = "cell") -> DataFrame:
-    """Add ``out``, the 8-character geohash of columns ``lat`` and ``lon``.
+def geohash8(lat: Column, lon: Column) -> Column:
+    """The 8-character geohash of a latitude and longitude, null if either is null."""
+    x = axis_index(lon, -180.0, 360.0)
+    y = axis_index(lat, -90.0, 180.0)
+    return F.when(lat.isNotNull() & lon.isNotNull(), cell_from_indexes(x, y))
 
-    The two axis indexes are computed in their own projection, so each is
-    evaluated once per row and the bit extraction only reads two longs.  Rows
-    with a null coordinate get a null cell; callers null out invalid
-    coordinates first.
-    """
-    gx, gy = f"__{out}_x", f"__{out}_y"
-    return (
-        df.withColumns(
-            {
-                gx: F.when(F.col(lat).isNotNull() & F.col(lon).isNotNull(),
-                           axis_index(F.col(lon), -180.0, 360.0)),
-                gy: F.when(F.col(lat).isNotNull() & F.col(lon).isNotNull(),
-                           axis_index(F.col(lat), -90.0, 180.0)),
-            }
-        )
-        .withColumn(out, cell_from_indexes(F.col(gx), F.col(gy)))
-        .drop(gx, gy)
-    )
+
+def with_geohash(df: DataFrame, lat: str, lon: str, out: str = "cell") -> DataFrame:
+    """Add ``out``, the 8-character geohash of columns ``lat`` and ``lon``."""
+    return df.withColumn(out, geohash8(F.col(lat), F.col(lon)))
 
 
 def cell_prefix(cell: Column, precision: Column | int) -> Column:

@@ -25,6 +25,7 @@ from airgrid.plans.sql_common import (
     ZIP_CELLS_SQL,
     ZIP_TIERS_SQL,
 )
+from airgrid.session import cut_lineage
 from airgrid.sources.sinks import split_for_database
 from airgrid.sources.tables import GAZETTEER, read_table, require_columns
 
@@ -98,7 +99,7 @@ def _sums(spark: SparkSession, tables_dir: str, source_regex: str | None = None)
     t = reading_jobs.typed(spark, tables_dir, keep=keep)
     if source_regex:
         t = t.where(F.col("source_file").rlike(source_regex)).drop("source_file")
-    return aggregates.sensor_month_sums(t)
+    return cut_lineage(aggregates.sensor_month_sums(t))
 
 
 def build_exposure_table(spark: SparkSession, tables_dir: str,

@@ -60,3 +60,16 @@ def job_dir(spark: SparkSession, name: str) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of job ``name`` below the shared folder."""
     return f"{job_dir(spark, name)}/run-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return the stored copy.
+
+    Used where one intermediate table feeds several branches of a plan (the
+    sensor-month sums feed both the tier choice and the pooling), so the raw
+    input is scanned once.  A reliable checkpoint survives executor loss.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
