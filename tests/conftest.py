@@ -1,113 +1,5 @@
-"""Shared fixtures: one local Spark session, table folders and a DuckDB comparison helper."""
+"""Fixtures shared by the tests; the helpers live in ``support``."""
 
-from __future__ import annotations
+from support import odd_dir, small_dir, spark
 
-import math
-import os
-import tempfile
-
-import duckdb
-import pandas as pd
-import pytest
-from pyspark.sql import SparkSession
-
-TABLES = ["hourly_readings", "zip_gazetteer", "exposure_requests", "exposure_monthly"]
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
-
-@pytest.fixture(scope="session")
-def spark():
-    builder = (SparkSession.builder.master("local[*]")
-               .appName("airgrid-tests")
-               .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.driver.memory", "8g"))
-    session = builder.getOrCreate()
-    if not (session.conf.get("spark.checkpoint.dir", None)
-            or session.sparkContext.getCheckpointDir()):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="airgrid-ckpt-"))
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
-
-
-@pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(data_root(), "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def odd_dir():
-    return os.path.join(data_root(), "odd")
-
-
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the table folder's tables registered as views."""
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    return con
-
-
-def duck_frame(tables_dir: str, sql: str) -> pd.DataFrame:
-    con = duck(tables_dir)
-    try:
-        return con.execute(sql).df()
-    finally:
-        con.close()
-
-
-def _norm(v):
-    """Plain Python value; null, NaN and NaT all become None."""
-    if v is None or v is pd.NaT or v is pd.NA:
-        return None
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        v = v.item()
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.date()
-    return v
-
-
-def rows_of(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    return [tuple(_norm(x) for x in rec)
-            for rec in frame[columns].itertuples(index=False, name=None)]
-
-
-def assert_same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-9, abs_tol: float = 1e-9):
-    """The Spark result and the expected frame hold the same multiset of rows."""
-    columns = list(spark_df.columns)
-    got = spark_df.toPandas()
-    assert list(expected.columns) == columns, (list(expected.columns), columns)
-    a = sorted(rows_of(got, columns), key=_rounded_key)
-    b = sorted(rows_of(expected, columns), key=_rounded_key)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs expected {len(b)}"
-    for ra, rb in zip(a, b):
-        for c, x, y in zip(columns, ra, rb):
-            if isinstance(x, float) and isinstance(y, (int, float)) and not isinstance(y, bool):
-                assert math.isclose(x, float(y), rel_tol=rel, abs_tol=abs_tol), (c, ra, rb)
-            elif isinstance(y, float) and isinstance(x, (int, float)) and not isinstance(x, bool):
-                assert math.isclose(float(x), y, rel_tol=rel, abs_tol=abs_tol), (c, ra, rb)
-            else:
-                assert x == y, (c, ra, rb)
-
-
-def _rounded_key(row):
-    out = []
-    for v in row:
-        if v is None:
-            out.append((0, 0.0, ""))
-        elif isinstance(v, (int, float)) and not isinstance(v, bool):
-            out.append((2, round(float(v), 6), ""))
-        else:
-            out.append((1, 0.0, str(v)))
-    return tuple(out)
+__all__ = ["odd_dir", "small_dir", "spark"]
