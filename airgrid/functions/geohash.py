@@ -57,8 +57,14 @@ _SPREAD_TABLE = [_spread(v, _SPREAD_BITS) for v in range(1 << _SPREAD_BITS)]
 _CONV_BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
 
+def _spread_table() -> Column:
+    # One parsed literal rather than one JVM call per element, so building a
+    # plan that hashes several columns stays cheap on the driver.
+    return F.expr("array(" + ",".join(str(v) for v in _SPREAD_TABLE) + ")")
+
+
 def _spread_index(index: Column) -> Column:
-    table = F.lit(_SPREAD_TABLE)
+    table = _spread_table()
     low_mask = (1 << _SPREAD_BITS) - 1
     high = F.element_at(table, (F.shiftright(index, _SPREAD_BITS) + 1).cast("int"))
     low = F.element_at(table, (index.bitwiseAND(F.lit(low_mask)) + 1).cast("int"))

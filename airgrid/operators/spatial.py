@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airgrid.functions.geo import chord_for_km, grid_index, haversine_km, is_finite, unit_vector
+from airgrid.operators.partitioning import spread
 
 # Expanding-box search: half-side 0.001 * 2**k degrees for levels k = 0 .. 19.
 BOX_BASE_HALF_SIDE = 0.001
@@ -108,10 +109,10 @@ def expanding_box_anchors(centroids: DataFrame, points: DataFrame,
          .select(F.col(lat).alias("lat"), F.col(lon).alias("lon")).distinct())
     p = (_finite_points(points, plat, plon)
          .select(F.col(plat).alias("plat"), F.col(plon).alias("plon")).distinct())
-    pcells = _point_box_cells(p, levels)
+    pcells = _point_box_cells(spread(p), levels)
     occupied = pcells.select("level", "gx", "gy").distinct()
 
-    every_level = c.withColumn("__lv", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
+    every_level = spread(c).withColumn("__lv", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
     ccells = _centroid_box_cells(every_level, F.col("__lv")).drop("__lv")
     first = (ccells.join(occupied, ["level", "gx", "gy"], "left_semi")
              .groupBy("lat", "lon").agg(F.min("level").alias("k0")))
@@ -186,19 +187,19 @@ def nearest_points(centroids: DataFrame, points: DataFrame,
     p = _with_unit(_finite_points(points, plat, plon).select(plat, plon).distinct(),
                    plat, plon, "__p")
     occupied = _neighbours(
-        p.withColumn("level", F.explode(levels))
+        spread(p).withColumn("level", F.explode(levels))
          .select("level", *_cells3("__p", _sphere_side(F.col("level"))))
     ).select("level", "gx", "gy", "gz").distinct()
     c = _with_unit(_finite_points(centroids, lat, lon), lat, lon, "__c")
     ckeys = [x for x in c.columns]
-    cl = (c.withColumn("level", F.explode(levels))
+    cl = (spread(c).withColumn("level", F.explode(levels))
            .select(*ckeys, "level", *_cells3("__c", _sphere_side(F.col("level")))))
     first = (cl.join(occupied, ["level", "gx", "gy", "gz"], "left_semi")
                .groupBy(*ckeys).agg(F.min("level").alias("k0")))
-    search = _neighbours(first.withColumn("level", F.col("k0") + 2)
+    search = _neighbours(spread(first).withColumn("level", F.col("k0") + 2)
                               .select(*ckeys, "level",
                                       *_cells3("__c", _sphere_side(F.col("level")))))
-    pl = (p.withColumn("level", F.explode(F.sequence(F.lit(2), F.lit(SPHERE_LEVELS + 1))))
+    pl = (spread(p).withColumn("level", F.explode(F.sequence(F.lit(2), F.lit(SPHERE_LEVELS + 1))))
            .select(plat, plon, "level", *_cells3("__p", _sphere_side(F.col("level")))))
     pairs = search.join(pl, ["level", "gx", "gy", "gz"])
     dist = haversine_km(F.col(lat), F.col(lon), F.col(plat), F.col(plon))

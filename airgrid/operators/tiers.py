@@ -85,10 +85,26 @@ def _pool_by_prefix(groups: DataFrame, needed: DataFrame, tiers) -> DataFrame:
                     .agg(F.sum("sum").alias("sum"), F.sum("counts").alias("counts")))
 
 
+def spread_zips(zip_side: DataFrame) -> DataFrame:
+    """Hash-partition the ZIP side of the exposure join by ZIP and tier over the shuffle partitions.
+
+    The join fans out: each ZIP meets every pooled month row of its prefix, so
+    its output is far larger than either input.  The ZIP side is small, and
+    adaptive execution would otherwise coalesce it into a few partitions and run
+    the whole fan-out in a few tasks.  A fixed partition count keeps it spread
+    over the cluster.  ZIP and tier label are both keys of the following
+    aggregate, so it runs without another shuffle when the pooled side is
+    broadcast; the pair also differs from the ZIP-only partitioning the input
+    already has, so the optimizer does not drop the step as redundant.
+    """
+    n = int(zip_side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return zip_side.repartition(n, "zip", "distance")
+
+
 def _pool_for_zips(zip_prefix: DataFrame, groups: DataFrame, tiers) -> DataFrame:
     needed = zip_prefix.select("precision", "prefix").distinct()
     pooled = _pool_by_prefix(groups, needed, tiers)
-    joined = zip_prefix.join(pooled, ["precision", "prefix"])
+    joined = spread_zips(zip_prefix).join(pooled, ["precision", "prefix"])
     return (joined.groupBy("zip", *GROUP_KEYS, "distance")
                   .agg(F.sum("sum").alias("sum"), F.sum("counts").cast("long").alias("counts"))
                   .withColumn("average", weighted_mean(F.col("sum"), F.col("counts")))

@@ -33,7 +33,7 @@ def spark():
     session = builder.getOrCreate()
     if not (session.conf.get("spark.checkpoint.dir", None)
             or session.sparkContext.getCheckpointDir()):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="airgrid-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="airgrid-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
