@@ -134,6 +134,10 @@ def approx_nearest_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest_sensor_per_zip(spark, tables_dir)
 
 
+# The exact nearest point is within every allowed error, so the exact answer is the check.
+APPROX_NEAREST_SENSOR_SQL = NEAREST_SENSOR_PER_ZIP_SQL
+
+
 def anchor_nearest_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per centroid, distance to its box-search anchor next to distance to its nearest sensor."""
     cents, points = _ranged_centroids_and_points(spark, tables_dir)
@@ -148,6 +152,32 @@ def anchor_nearest_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("distance_km").alias("nearest_km"))
 
 
+ANCHOR_NEAREST_GAP_SQL = f"""
+WITH {_RANGED},
+lv AS (SELECT k, 0.001 * pow(2, k) AS h FROM range(0, 20) t(k)),
+pos AS (SELECT DISTINCT latitude, longitude FROM c),
+hits AS (
+  SELECT pos.latitude AS a, pos.longitude AS b, lv.k, p.latitude AS plat, p.longitude AS plon
+  FROM pos, lv, p
+  WHERE pos.latitude - lv.h < p.latitude AND p.latitude < pos.latitude + lv.h
+    AND pos.longitude - lv.h < p.longitude AND p.longitude < pos.longitude + lv.h),
+firstk AS (SELECT a, b, min(k) AS k FROM hits GROUP BY a, b),
+best AS (
+  SELECT h.a, h.b, arg_max(h.plat, (h.plat, h.plon)) AS anchor_lat,
+         arg_max(h.plon, (h.plat, h.plon)) AS anchor_long
+  FROM hits h JOIN firstk f ON h.a = f.a AND h.b = f.b AND h.k = f.k
+  GROUP BY h.a, h.b),
+near AS (
+  SELECT c.zip, c.latitude, c.longitude,
+         min({haversine_sql('c.latitude', 'c.longitude', 'p.latitude', 'p.longitude')}) AS nearest_km
+  FROM c, p GROUP BY c.zip, c.latitude, c.longitude)
+SELECT n.zip, n.latitude, n.longitude,
+       {haversine_sql('n.latitude', 'n.longitude', 'best.anchor_lat', 'best.anchor_long')} AS anchor_km,
+       n.nearest_km
+FROM near n LEFT JOIN best ON n.latitude = best.a AND n.longitude = best.b
+"""
+
+
 def zips_missed_across_edge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ZIPs served from a coarse tier, or not at all, although a sensor lies within 610 m."""
     typed = readings.typed(spark, tables_dir)
