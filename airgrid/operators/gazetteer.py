@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airgrid.functions.geo import haversine_km
+from airgrid.functions.geo import haversine_km, is_finite
 from airgrid.functions.geohash import with_geohash
 from airgrid.functions.parsing import float32_in_range
+from airgrid.operators.spatial import farthest_pairs
 from airgrid.functions.zipcodes import (
     BAD_GEOPOINT,
     BAD_ZIP,
@@ -80,20 +81,16 @@ def zip_cells(centroids: DataFrame) -> DataFrame:
 def centroid_conflicts(centroids: DataFrame) -> DataFrame:
     """ZIPs placed at two or more centroids, with the largest distance between two of them.
 
-    Only ZIPs with several distinct centroids are paired, and only with
-    themselves, so the work is the sum of the squares of those small counts.
+    The largest distance comes from the farthest-pair search, which never
+    lists all pairs of a ZIP's centroids, so a ZIP with very many centroids
+    stays cheap.  A ZIP with a non-finite coordinate gets a NaN spread.
     """
-    multi = (centroids.groupBy("zip").agg(F.count(F.lit(1)).alias("centroids"))
-             .where(F.col("centroids") >= 2))
-    pts = centroids.join(multi.select("zip"), "zip", "left_semi")
-    a = pts.select("zip", F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"))
-    b = pts.select("zip", F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"))
-    pairs = a.join(b, "zip").where(
-        (F.col("a_lat") < F.col("b_lat"))
-        | ((F.col("a_lat") == F.col("b_lat")) & (F.col("a_lon") < F.col("b_lon")))
-    )
-    spread = pairs.groupBy("zip").agg(
-        F.max(haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon")))
-        .alias("spread_km")
-    )
-    return multi.join(spread, "zip").select("zip", "centroids", "spread_km")
+    multi = centroids.groupBy("zip").agg(
+        F.count(F.lit(1)).alias("centroids"),
+        F.min(is_finite(F.col("latitude")) & is_finite(F.col("longitude"))).alias("finite"),
+    ).where(F.col("centroids") >= 2)
+    far = farthest_pairs(centroids, "zip", "latitude", "longitude")
+    spread = haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon"))
+    return multi.join(far, "zip", "left").select(
+        "zip", "centroids",
+        F.when(F.col("finite"), spread).otherwise(F.lit(float("nan"))).alias("spread_km"))
\ No newline at end of file

@@ -17,6 +17,10 @@ the exact test to the few candidates each cell join yields:
   finest level with an occupied neighbour cell bounds the nearest distance,
   and every point within that bound is a candidate two levels up.
 * ``points_within_km``: all points within a fixed great-circle radius.
+* ``farthest_pairs``: the two farthest-apart positions of each group, by a
+  branch-and-bound over a 3-D grid that halves per level; cell pairs that
+  cannot beat the best real pair found so far are dropped, so the work follows
+  the surviving cells instead of all pairs of positions.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from pyspark.sql import functions as F
 
 from airgrid.functions.geo import chord_for_km, grid_index, haversine_km, is_finite, unit_vector
 from airgrid.operators.partitioning import spread
+from airgrid.session import cut_lineage
 
 # Expanding-box search: half-side 0.001 * 2**k degrees for levels k = 0 .. 19.
 BOX_BASE_HALF_SIDE = 0.001
@@ -227,3 +232,147 @@ def points_within_km(centroids: DataFrame, points: DataFrame, radius_km: float,
               .withColumn("distance_km", dist)
               .where(F.col("distance_km") <= F.lit(radius_km))
               .select(*keys, plat, plon, "distance_km"))
+
+
+# Farthest-pair search: cells of side 2 * 2**-level on the unit sphere.  Two
+# distinct positions still sharing a cell at the last level lie within about
+# 1e-15 radii of each other and are taken at their representatives' distance.
+FARTHEST_MAX_LEVEL = 52
+# Relative slack on the pruning bound, far above double rounding of chords.
+_PRUNE_SLACK = 1e-9
+# A cell pair whose point counts multiply to at most this is settled by comparing
+# its points directly; only larger pairs are split further.
+FARTHEST_DIRECT_PAIRS = 4096
+
+
+def _cell_boxes(active: DataFrame) -> DataFrame:
+    """Per group and cell at the group's level: count, bounding box and one representative."""
+    side = F.lit(2.0) * F.pow(F.lit(2.0), -F.col("level").cast("double"))
+    return (active.select("key", "level", "lat", "lon", "x", "y", "z",
+                          *[grid_index(F.col(a), side).alias(f"c{a}") for a in "xyz"])
+                  .groupBy("key", "level", "cx", "cy", "cz")
+                  .agg(F.count(F.lit(1)).alias("n"),
+                       *[F.min(a).alias(f"lo{a}") for a in "xyz"],
+                       *[F.max(a).alias(f"hi{a}") for a in "xyz"],
+                       F.min(F.struct("lat", "lon", "x", "y", "z")).alias("rep")))
+
+
+def _side(df: DataFrame, tag: str) -> DataFrame:
+    return df.select(*[F.col(c).alias(c if c in ("key", "level") else f"{tag}_{c}")
+                       for c in df.columns])
+
+
+def _pair_bounds(pairs: DataFrame) -> DataFrame:
+    """Add ``ub`` (largest chord any two points of the two boxes can have) and ``cand``."""
+    ub2 = None
+    for a in "xyz":
+        d = F.greatest(F.abs(F.col(f"a_hi{a}") - F.col(f"b_lo{a}")),
+                       F.abs(F.col(f"b_hi{a}") - F.col(f"a_lo{a}")))
+        ub2 = d * d if ub2 is None else ub2 + d * d
+    chord2 = None
+    for a in "xyz":
+        d = F.col(f"a_rep.{a}") - F.col(f"b_rep.{a}")
+        chord2 = d * d if chord2 is None else chord2 + d * d
+    cand = F.struct(F.sqrt(chord2).alias("chord"),
+                    F.col("a_rep.lat").alias("a_lat"), F.col("a_rep.lon").alias("a_lon"),
+                    F.col("b_rep.lat").alias("b_lat"), F.col("b_rep.lon").alias("b_lon"))
+    return pairs.withColumns({"ub": F.sqrt(ub2), "cand": cand})
+
+
+def _direct_pairs(pairs: DataFrame, located: DataFrame) -> DataFrame:
+    """The longest chord between the points of each given cell pair, as ``key, cand``."""
+    pts = located.select("key", "cx", "cy", "cz", "lat", "lon", "x", "y", "z")
+    a = pts.select("key", *[F.col(c).alias(f"a_{c}") for c in pts.columns if c != "key"])
+    b = pts.select("key", *[F.col(c).alias(f"b_{c}") for c in pts.columns if c != "key"])
+    cells = pairs.select("key", *[f"{t}_c{x}" for t in "ab" for x in "xyz"])
+    joined = (cells.join(a, ["key", "a_cx", "a_cy", "a_cz"])
+                   .join(b, ["key", "b_cx", "b_cy", "b_cz"]))
+    chord2 = None
+    for x in "xyz":
+        d = F.col(f"a_{x}") - F.col(f"b_{x}")
+        chord2 = d * d if chord2 is None else chord2 + d * d
+    cand = F.struct(F.sqrt(chord2).alias("chord"), F.col("a_lat").alias("a_lat"),
+                    F.col("a_lon").alias("a_lon"), F.col("b_lat").alias("b_lat"),
+                    F.col("b_lon").alias("b_lon"))
+    return joined.groupBy("key").agg(F.max(cand).alias("cand"))
+
+
+def farthest_pairs(points: DataFrame, key: str = "zip", lat: str = "latitude",
+                   lon: str = "longitude") -> DataFrame:
+    """The farthest-apart pair of distinct positions of each group with two or more.
+
+    Distance is great-circle, ranked by chord on the unit sphere (the same
+    order).  Returns ``key, a_lat, a_lon, b_lat, b_lon``.  Positions with a
+    null, NaN or infinite coordinate are ignored.
+
+    Each group starts at the level whose cells are as wide as its extent, so
+    its positions fall in at most eight cells.  Per level, every surviving
+    pair of cells is split into the pairs of their child cells; the best real
+    pair (between the cells' representatives) gives a lower bound, and a cell
+    pair whose boxes cannot hold a longer chord is dropped.  A cell pair with
+    at most ``FARTHEST_DIRECT_PAIRS`` point pairs is settled exactly by
+    comparing its points and leaves the search, so crowded cells alone are
+    split further.
+    """
+    pts = (_finite_points(points, lat, lon)
+           .select(F.col(key).alias("key"), F.col(lat).alias("lat"), F.col(lon).alias("lon"))
+           .distinct())
+    pts = _with_unit(pts, "lat", "lon", "")
+    extent = F.greatest(*[F.max(a) - F.min(a) for a in "xyz"])
+    start = (pts.groupBy("key")
+                .agg(F.count(F.lit(1)).alias("n"), extent.alias("extent"))
+                .where(F.col("n") >= 2)
+                .select("key", F.when(F.col("extent") > 0, F.least(
+                    F.greatest(F.floor(F.log2(F.lit(2.0) / F.col("extent"))), F.lit(0)),
+                    F.lit(FARTHEST_MAX_LEVEL))).otherwise(F.lit(FARTHEST_MAX_LEVEL))
+                    .cast("int").alias("level")))
+    active = cut_lineage(pts.join(start, "key"))
+    survivors = None
+    best = None
+    while True:
+        cells = cut_lineage(_cell_boxes(active))
+        if survivors is None:
+            a, b = _side(cells, "a"), _side(cells, "b")
+            pairs = a.join(b, ["key", "level"]).where(
+                F.struct("a_cx", "a_cy", "a_cz") <= F.struct("b_cx", "b_cy", "b_cz"))
+        else:
+            kids = cells.withColumns({f"p{a}": F.floor(F.col(f"c{a}") / 2) for a in "xyz"})
+            parents = survivors.select(
+                "key", *[F.col(f"{t}_c{a}").alias(f"{t}_p{a}") for t in "ab" for a in "xyz"])
+            same_parent = ((F.col("a_px") == F.col("b_px")) & (F.col("a_py") == F.col("b_py"))
+                           & (F.col("a_pz") == F.col("b_pz")))
+            pairs = (parents
+                     .join(_side(kids, "a").drop("level"), ["key", "a_px", "a_py", "a_pz"])
+                     .join(_side(kids, "b"), ["key", "b_px", "b_py", "b_pz"])
+                     .where(~same_parent | (F.struct("a_cx", "a_cy", "a_cz")
+                                            <= F.struct("b_cx", "b_cy", "b_cz")))
+                     .drop(*[f"{t}_p{a}" for t in "ab" for a in "xyz"]))
+        same = ((F.col("a_cx") == F.col("b_cx")) & (F.col("a_cy") == F.col("b_cy"))
+                & (F.col("a_cz") == F.col("b_cz")))
+        pairs = cut_lineage(_pair_bounds(pairs.where(~(same & (F.col("a_n") == 1)))))
+        direct = F.col("a_n") * F.col("b_n") <= F.lit(FARTHEST_DIRECT_PAIRS)
+        side = F.lit(2.0) * F.pow(F.lit(2.0), -F.col("level").cast("double"))
+        located = active.withColumns({f"c{a}": grid_index(F.col(a), side) for a in "xyz"})
+        settled = _direct_pairs(pairs.where(direct), located)
+        round_best = (pairs.select("key", "cand").unionByName(settled)
+                      .groupBy("key").agg(F.max("cand").alias("best")))
+        best = round_best if best is None else best.unionByName(round_best)
+        best = cut_lineage(best.groupBy("key").agg(F.max("best").alias("best")))
+        bound = F.col("best.chord") * F.lit(1.0 - _PRUNE_SLACK)
+        survivors = cut_lineage(
+            pairs.where(~direct & (F.col("level") < FARTHEST_MAX_LEVEL))
+                 .join(best, "key")
+                 .where(F.col("ub") >= bound)
+                 .select("key", "level", *[f"{t}_c{a}" for t in "ab" for a in "xyz"]))
+        if survivors.isEmpty():
+            break
+        live = (survivors.select("key", *[F.col(f"a_c{a}").alias(f"c{a}") for a in "xyz"])
+                .unionByName(survivors.select("key", *[F.col(f"b_c{a}").alias(f"c{a}")
+                                                       for a in "xyz"]))
+                .distinct())
+        active = cut_lineage(located.join(live, ["key", "cx", "cy", "cz"], "left_semi")
+                                    .drop("cx", "cy", "cz")
+                                    .withColumn("level", F.col("level") + 1))
+        survivors = survivors.withColumn("level", F.col("level") + 1)
+    return best.select(F.col("key").alias(key), "best.a_lat", "best.a_lon",
+                       "best.b_lat", "best.b_lon")

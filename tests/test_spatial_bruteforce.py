@@ -136,3 +136,42 @@ def test_expanding_box_anchors_match_brute_force(spark, frames):
             if a is not None:
                 want[(x, y)] = a
     assert got == want
+
+
+def _chord(a, b, c, d):
+    def unit(p, l):
+        p, l = math.radians(p), math.radians(l)
+        return math.cos(p) * math.cos(l), math.cos(p) * math.sin(l), math.sin(p)
+    u, v = unit(a, b), unit(c, d)
+    return math.sqrt(sum((x - y) ** 2 for x, y in zip(u, v)))
+
+
+def test_farthest_pairs_match_brute_force(spark):
+    rnd = random.Random(5)
+    rows = []
+    # A group with many positions in two tight clusters far apart.
+    rows += [("many", 40 + rnd.uniform(0, 1e-3), -75 + rnd.uniform(0, 1e-3)) for _ in range(120)]
+    rows += [("many", 34 + rnd.uniform(0, 1e-3), -118 + rnd.uniform(0, 1e-3)) for _ in range(120)]
+    # Positions on a small circle: every one is on the hull.
+    rows += [("ring", 10 + 0.01 * math.sin(t / 30 * 2 * math.pi),
+              20 + 0.01 * math.cos(t / 30 * 2 * math.pi)) for t in range(30)]
+    rows += [("two", 0.0, 0.0), ("two", 0.0, 179.5)]
+    rows += [("near", 1.0, 1.0), ("near", 1.0 + 1e-9, 1.0), ("near", 1.0, 1.0)]
+    rows += [("pole", 90.0, 0.0), ("pole", 90.0, 45.0)]       # same point, different longitude
+    rows += [("one", 5.0, 5.0), ("one", 5.0, 5.0)]             # one distinct position
+    rows += [("bad", float("nan"), 1.0), ("bad", 2.0, 2.0), ("bad", 3.0, 3.0)]
+    df = spark.createDataFrame(rows, "zip string, latitude double, longitude double")
+    got = {r.zip: _chord(r.a_lat, r.a_lon, r.b_lat, r.b_lon)
+           for r in spatial.farthest_pairs(df).collect()}
+    groups = {}
+    for z, a, b in rows:
+        if _finite(a, b):
+            groups.setdefault(z, set()).add((a, b))
+    want = {}
+    for z, ps in groups.items():
+        ps = sorted(ps)
+        if len(ps) >= 2:
+            want[z] = max(_chord(*p, *q) for i, p in enumerate(ps) for q in ps[i + 1:])
+    assert set(got) == set(want)
+    for z in want:
+        assert math.isclose(got[z], want[z], rel_tol=1e-9, abs_tol=1e-12), (z, got[z], want[z])
