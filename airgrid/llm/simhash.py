@@ -103,6 +103,11 @@ def bucket_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(all_rows), np.concatenate(all_keys)
 
 
+def differing_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    # Of a signed number, numpy would count the bits of the absolute value.
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def joining_links(f: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links within ``max_bits`` that connect all of ``f`` that such links can connect."""
     links, rest = [], f
@@ -110,7 +115,7 @@ def joining_links(f: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
         queue, rest = [rest[0]], rest[1:]
         while queue and len(rest):
             x = queue.pop()
-            near = np.bitwise_count(rest ^ x) <= max_bits
+            near = differing_bits(rest, x) <= max_bits
             links += [(int(x), int(y)) for y in rest[near]]
             queue += list(rest[near])
             rest = rest[~near]
@@ -142,7 +147,7 @@ def _links(batches: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.DataFr
             open_key, held = keys[-1], [f[starts[-1]:]]
             starts, ends = starts[first:-1], ends[first:-1]
             pairs = starts[ends - starts == 2]
-            close = pairs[(np.bitwise_count(f[pairs] ^ f[pairs + 1]) <= max_bits) & (f[pairs] != f[pairs + 1])]
+            close = pairs[(differing_bits(f[pairs], f[pairs + 1]) <= max_bits) & (f[pairs] != f[pairs + 1])]
             links += list(zip(f[close].tolist(), f[close + 1].tolist()))
             for i in np.flatnonzero(ends - starts > 2):
                 links += joining_links(np.unique(f[starts[i]:ends[i]]), max_bits)
