@@ -121,5 +121,8 @@ def line_dedup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` with repeated lines removed from their texts."""
-    return drop_repeated_lines(docs).select(*docs.columns)
+    """``docs`` with repeated lines removed from their texts, and n_chars brought up to date."""
+    left = drop_repeated_lines(docs).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left
