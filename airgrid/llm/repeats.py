@@ -31,6 +31,7 @@ from airgrid.llm.common import documents, stored
 LENGTH = 400
 SEED_BYTES = 128
 BLOCK = 1 << 20  # windows handled at once
+MANY_CONTEXTS = 1000  # of one seed, from where on its windows are spread over all tasks
 KEY = ["doc_id", "text_hash"]
 
 
@@ -97,25 +98,62 @@ def find_anchors(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInPandas(run, "doc_id long, text_hash long, seed long, context long, first long, last long")
 
 
-def window_buckets(docs: DataFrame, length: int) -> DataFrame:
-    """Bucket of every single window of the ranges in ``ranges``."""
+def context_bytes(docs: DataFrame, length: int) -> DataFrame:
+    """The bytes under the windows of every range in ``ranges``."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, text_hash, text, ranges in zip(batch["doc_id"], batch["text_hash"], batch["text"], batch["ranges"]):
-                data = as_bytes(text)
-                at = [np.arange(r["first"], r["last"] + 1) for r in ranges]
-                parts = np.concatenate([data[r["first"]:r["last"] + length] for r in ranges])
-                # Windows across two ranges are left out again.
-                starts = np.cumsum([0, *[len(a) + length - 1 for a in at[:-1]]])
-                own = np.concatenate([s + np.arange(len(a)) for s, a in zip(starts, at)])
-                sizes = [len(a) for a in at]
-                yield pd.DataFrame({
-                    "doc_id": doc, "text_hash": text_hash, "at": np.concatenate(at),
-                    "seed": np.repeat([r["seed"] for r in ranges], sizes),
-                    "open": np.repeat([r["copies"] == 1 for r in ranges], sizes),
-                    "bucket": buckets_of(parts, length)[own].view(np.int64)})
-
-    return docs.mapInPandas(run, "doc_id long, text_hash long, at long, seed long, open boolean, bucket long")
+            yield pd.DataFrame([
+                (doc, text_hash, r["first"], r["seed"], r["copies"] == 1, r["many"], data[r["first"]:r["last"] + length])
+                for doc, text_hash, text, ranges in zip(batch["doc_id"], batch["text_hash"], batch["text"], batch["ranges"])
+                for data in [as_bytes(text).tobytes()] for r in ranges], columns=[*KEY, "first", "seed", "open", "many", "data"])
+
+    return docs.mapInPandas(
+        run, "doc_id long, text_hash long, first long, seed long, open boolean, many boolean, data binary")
+
+
+def window_buckets(contexts: pd.DataFrame, length: int) -> pd.DataFrame:
+    """A row per window of the contexts, with a bucket that covers seed and bytes."""
+    sizes = np.array([len(d) - length + 1 for d in contexts["data"]])
+    # Windows across two contexts are left out again.
+    starts = np.cumsum(np.r_[0, sizes[:-1] + length - 1])
+    offset = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    whole = buckets_of(np.frombuffer(b"".join(contexts["data"]), dtype=np.uint8), length)[np.repeat(starts, sizes) + offset]
+    seeds = np.repeat(contexts["seed"].to_numpy(), sizes).view(np.uint64)
+    columns = {c: np.repeat(contexts[c].to_numpy(), sizes) for c in [*KEY, "open"]}
+    return pd.DataFrame(columns | {"at": np.repeat(contexts["first"].to_numpy(), sizes) + offset,
+                                   "bucket": refine(np.stack([whole, seeds]), 1)[0].view(np.int64)})
+
+
+def compare_contexts(contexts: DataFrame, length: int) -> DataFrame:
+    """(doc_id, text_hash, at) of the open windows that another context holds too.
+
+    Seeds with few contexts are compared inside the task that gets them.  A seed
+    with very many is compared window by window across all tasks.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            rows = batch if held is None else pd.concat([held, batch])
+            complete = (rows["seed"] != rows["seed"].iat[-1]).to_numpy()
+            held = rows[~complete]
+            if complete.any():
+                yield repeated(rows[complete])
+        if held is not None:
+            yield repeated(held)
+
+    def repeated(rows: pd.DataFrame) -> pd.DataFrame:
+        windows = window_buckets(rows, length)
+        return windows.loc[windows["bucket"].duplicated(keep=False) & windows["open"], [*KEY, "at"]]
+
+    few = (contexts.where("not many").repartition("seed").sortWithinPartitions("seed")
+           .mapInPandas(run, "doc_id long, text_hash long, at long"))
+    windows = contexts.where("many").mapInPandas(
+        lambda batches: (window_buckets(b, length) for b in batches if len(b)),
+        "doc_id long, text_hash long, open boolean, at long, bucket long")
+    shared = windows.groupBy("bucket").count().where("count > 1").select("bucket")
+    return few.unionByName(windows.where("open").join(shared, "bucket", "left_semi").select(*KEY, "at"))
 
 
 def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -126,13 +164,14 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     one = F.min(F.struct(*KEY, "first", "last")).alias("one")
     contexts = stored(live.groupBy("seed", "context").agg(F.count("*").alias("copies"), one), "anchor_contexts")
     repeated = live.join(contexts.where("copies > 1").select("seed", "context"), ["seed", "context"], "left_semi")
-    # Buckets with several contexts: one copy of each takes part in the comparison of single windows.
-    mixed = contexts.groupBy("seed").count().where("count > 1").select("seed")
-    ranges = (contexts.join(mixed, "seed", "left_semi").select("one.*", "seed", "copies").groupBy(*KEY)
-              .agg(F.collect_list(F.struct("first", "last", "seed", "copies")).alias("ranges")))
-    windows = stored(window_buckets(docs.dropDuplicates(KEY).join(ranges, KEY), length), "window_buckets")
-    shared = windows.groupBy("seed", "bucket").count().where("count > 1").select("seed", "bucket")
-    single = windows.where("open").join(shared, ["seed", "bucket"], "left_semi")
+    # Buckets with several contexts, not all of them repeated: one copy of each takes part in the
+    # comparison of single windows.
+    mixed = (contexts.groupBy("seed").agg(F.count("*").alias("n"), F.min("copies").alias("least"))
+             .where("n > 1 and least = 1").select("seed", (F.col("n") > MANY_CONTEXTS).alias("many")))
+    ranges = (contexts.join(mixed, "seed").select("one.*", "seed", "copies", "many").groupBy(*KEY)
+              .agg(F.collect_list(F.struct("first", "last", "seed", "copies", "many")).alias("ranges")))
+    texts = stored(context_bytes(docs.join(ranges, KEY), length), "anchor_texts")
+    single = compare_contexts(texts, length)
     return repeated.select(*KEY, "first", "last").unionByName(
         single.select(*KEY, F.col("at").alias("first"), F.col("at").alias("last")))
 
