@@ -223,16 +223,18 @@ def site_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = typed(spark, tables_dir, keep=("state_code", "county_code", "site_num", "state_name",
                                        "parameter_code", "latitude", "longitude", "date_local"))
     day = local_date("date_local")
-    lat64 = finite_or_null("latitude")
-    lon64 = finite_or_null("longitude")
-    return t.groupBy(site_id().alias("site")).agg(
+    # A few rows per site are left before the distinct counts multiply them.
+    kinds = t.groupBy(site_id().alias("site"), "state_name", finite_or_null("latitude").alias("lat"),
+                      finite_or_null("longitude").alias("lon"), "cell", "parameter_code").agg(
+        F.count(F.lit(1)).alias("rows"), F.min(day).alias("first_date"), F.max(day).alias("last_date"))
+    return kinds.groupBy("site").agg(
         F.min("state_name").alias("state_name"),
-        F.countDistinct(lat64, lon64).alias("positions"),
+        F.countDistinct("lat", "lon").alias("positions"),
         F.countDistinct("cell").alias("cells"),
         F.countDistinct("parameter_code").alias("parameters"),
-        F.count(F.lit(1)).alias("rows"),
-        F.min(day).alias("first_date"),
-        F.max(day).alias("last_date"),
+        F.sum("rows").alias("rows"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
     )
 
 

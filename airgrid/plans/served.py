@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airgrid.operators import reports, served
 from airgrid.plans import exposure
-from airgrid.session import job_dir
+from airgrid.session import fresh_dir
 from airgrid.sources.sinks import write_for_lookup, write_parquet
 from airgrid.sources.tables import REQUESTS, SERVED, read_table
 
@@ -89,7 +89,7 @@ def served_table_latest_run(spark: SparkSession, tables_dir: str,
 
     ``output`` defaults to a folder of this job below the shared checkpoint folder.
     """
-    path = output or job_dir(spark, "served_latest_run")
+    path = output or fresh_dir(spark, "served_latest_run")
     write_parquet(latest_run_rows(spark, tables_dir), path)
     return spark.read.parquet(path)
 
@@ -116,7 +116,7 @@ def store_exposure_for_lookup(spark: SparkSession, tables_dir: str,
     A filter on ``zip`` skips the files and row groups of other ZIPs.  A rerun
     replaces the stored table.
     """
-    path = output or job_dir(spark, "exposure_lookup")
+    path = output or fresh_dir(spark, "exposure_lookup")
     write_for_lookup(served_table(spark, tables_dir), path)
     return spark.read.parquet(path)
 

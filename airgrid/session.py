@@ -23,7 +23,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -53,7 +52,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, name: str) -> str:
-    """A stable folder for the stored output of job ``name`` below the shared folder."""
+    """The folder below the shared folder that holds all runs of job ``name``."""
     return f"{shared_dir(spark)}/airgrid/{name}"
 
 

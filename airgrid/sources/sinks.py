@@ -1,8 +1,9 @@
 """Writers for the tables the jobs produce.
 
-All writers replace their output in one Spark write (save mode overwrite):
-Spark's commit protocol publishes the files only when the whole job succeeds,
-so a failed or repeated run never leaves a partial or doubled copy.
+All writers replace their output in one Spark write (save mode overwrite), so a
+repeated run never leaves a doubled copy.  Spark deletes the old files before it
+writes, so a run that fails leaves no table; to keep the old one until the new
+one is complete, write to a new path and let readers follow.
 """
 
 from __future__ import annotations
@@ -28,25 +29,24 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   mode: str = "overwrite") -> None:
-    """Write Parquet, replacing ``path`` (or only the written partitions in dynamic mode)."""
-    w = df.write.mode(mode)
+    """Write Parquet, replacing all of ``path``, whatever overwrite mode the session has."""
+    w = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
-def write_for_lookup(df: DataFrame, path: str, files: int | None = None,
-                     key: str = "zip", order: tuple[str, ...] = ("year", "month")) -> None:
+def write_for_lookup(df: DataFrame, path: str, key: str = "zip", order: tuple[str, ...] = ("year", "month")) -> None:
     """Store a table laid out by ``key``, then ``order``, for fast lookup of one key.
 
-    Rows are range-partitioned on the key, so each file holds a contiguous,
-    disjoint key range, and sorted within files, so Parquet row groups carry
+    Rows are range-partitioned on key and order, so each file holds a contiguous
+    range, and a busy key can fill several files.  Adaptive execution sizes the
+    files by their data.  Rows are sorted within files, so row groups carry
     tight min/max statistics.  A filter on the key is pushed to the scan and
     skips every file and row group whose range excludes it.  The table keeps
     exactly the input columns and replaces earlier output.
     """
-    n = files or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    (df.repartitionByRange(n, F.col(key))
+    (df.repartitionByRange(key, *order)
        .sortWithinPartitions(key, *order)
        .write.mode("overwrite").parquet(path))
 
