@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airgrid.llm.common import WHITESPACE, documents, let, stored, words
@@ -139,13 +139,13 @@ def calibrate(features: DataFrame, labels: DataFrame, max_false_rejection: float
               .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad")))
     by_rule = counts.groupBy("stratum", "rule").agg(
         F.collect_list(F.struct("level", "good", "bad")).alias("seen"), F.sum("good").alias("n"))
+    # One row per stratum and rule, so a single task counts them.
+    by_rule = by_rule.withColumn("tests", F.count("*").over(Window.partitionBy(F.lit(1))))
     above = lambda c: F.aggregate("seen", F.lit(0).cast("long"),
                                   lambda a, x: a + F.when(x["level"] >= F.col("least"), x[c]).otherwise(0))
     tried = (by_rule.withColumn("least", F.explode(F.sequence(F.lit(1), F.lit(GRID))))
              .withColumns({"good": above("good"), "bad": above("bad")}))
-    tests = by_rule.agg(F.count("*").alias("tests"))
-    sure = (tried.join(F.broadcast(tests))  # one row
-            .where((F.col("n") > 0) & (F.col("bad") > GOOD_WEIGHT * F.col("good")))
+    sure = (tried.where((F.col("n") > 0) & (F.col("bad") > GOOD_WEIGHT * F.col("good")))
             .where(binomial_tail(F.col("good"), F.col("n"), max_false_rejection / len(rules))
                    <= error_probability / F.col("tests")))
     gain = F.struct((F.col("bad") - GOOD_WEIGHT * F.col("good")).alias("gain"), "least")
