@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from airgrid.llm.common import documents, stored
 
 SAMPLE_DOCS = 400  # per language
+SAMPLE_PARTS = 64
 DICTIONARY_BYTES = 1 << 19
 LEVEL = 6
 MIN_MARGIN = 0.02
@@ -33,10 +34,17 @@ def held_out(parts: int, part: int) -> Column:
 
 
 def sample_by(docs: DataFrame, label: str, n: int) -> DataFrame:
-    """(doc_id, label) of up to ``n`` documents per label, in an order that the ids alone decide."""
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
+    """(doc_id, label) of up to ``n`` documents per label, in an order that the ids alone decide.
+
+    Each label is thinned in many parts first, so that a label that most documents
+    share is never sorted in one task.
+    """
     ids = docs.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", label).distinct()
-    return ids.withColumn("__n", F.row_number().over(order)).where(F.col("__n") <= n).drop("__n")
+    ids = ids.withColumn("__hash", F.xxhash64("doc_id")).withColumn("__part", F.pmod("__hash", F.lit(SAMPLE_PARTS)))
+    for keys in ([label, "__part"], [label]):
+        order = Window.partitionBy(*keys).orderBy("__hash", "doc_id")
+        ids = ids.withColumn("__n", F.row_number().over(order)).where(F.col("__n") <= n)
+    return ids.select("doc_id", label)
 
 
 def learn_dictionaries(docs: DataFrame, sample_docs: int = SAMPLE_DOCS,
