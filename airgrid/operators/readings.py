@@ -142,3 +142,23 @@ def pick_latest(rows: DataFrame) -> DataFrame:
     return (rows.withColumn("__rank", F.row_number().over(w))
                 .where(F.col("__rank") == 1)
                 .select(*REVISION_COLUMNS))
+
+
+def daily_summaries(latest: DataFrame) -> DataFrame:
+    """One record per site, parameter, instrument, local day and unit.
+
+    ``latest`` holds one revision per reading.  Rows without a real date, a valid
+    hour or a value are no readings.  The hours of a day are the bits of one integer.
+    """
+    value = F.col("sample_measurement")
+    rows = (latest.withColumn("hour", local_hour("time_local"))
+            .where(local_date("date_local").isNotNull() & F.col("hour").isNotNull()
+                   & value.isNotNull() & ~F.isnan(value)))
+    hours = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("hour"))))
+    top = F.max(F.struct(value.alias("value"), (-F.col("hour")).alias("hour")))
+    keys = ["state_code", "county_code", "site_num", "parameter_code", "poc", "date_local", "units_of_measure"]
+    return (rows.groupBy(*keys)
+            .agg(F.count("*").alias("observation_count"), (100.0 * hours / 24).alias("observation_percent"),
+                 F.avg(value).alias("arithmetic_mean"), top.alias("top"))
+            .select(*keys, "observation_count", "observation_percent", "arithmetic_mean",
+                    F.col("top.value").alias("first_max_value"), (-F.col("top.hour")).alias("first_max_hour")))

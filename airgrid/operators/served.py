@@ -10,7 +10,7 @@ holding a large share of the rows is pre-aggregated before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airgrid.functions.parsing import weighted_mean
@@ -123,3 +123,29 @@ def served_vs_built(latest: DataFrame, built: DataFrame, rel_tol: float = 1e-9)
     )
     return j.select(*keys, status.alias("status"), sa.alias("served_average"),
                     ba.alias("built_average"))
+
+
+def monthly_trend(served: DataFrame) -> DataFrame:
+    """Change of each all-day mean against the closest earlier month with data.
+
+    A series is one ZIP, toxin, unit and tier.  Null and NaN means are no data.
+    """
+    w = Window.partitionBy("zip", "toxin", "unit", "distance").orderBy("year", "month")
+    means = all_day(served).where(F.col("average").isNotNull() & ~F.isnan("average")).drop("counts")
+    earlier = means.withColumns({f"previous_{c}": F.lag(c).over(w) for c in ("year", "month", "average")})
+    return (earlier.where(F.col("previous_year").isNotNull())
+            .withColumn("change", F.col("average") - F.col("previous_average"))
+            .select("zip", "toxin", "unit", "distance", "year", "month", "average", "previous_year",
+                    "previous_month", "previous_average", "change"))
+
+
+def latest_tiers(served: DataFrame) -> DataFrame:
+    """(zip, distance): the tier of each ZIP's row with the largest ``aqsid``."""
+    return served.groupBy("zip").agg(F.max_by("distance", "aqsid").alias("distance"))
+
+
+def tier_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """ZIPs whose tier differs between two runs (zip, distance); null where a run lacks the ZIP."""
+    both = old.select("zip", F.col("distance").alias("old_distance")).join(
+        new.select("zip", F.col("distance").alias("new_distance")), "zip", "full")
+    return both.where(~F.col("old_distance").eqNullSafe(F.col("new_distance")))

@@ -112,6 +112,12 @@ def build_exposure_table(spark: SparkSession, tables_dir: str,
 BUILD_EXPOSURE_TABLE_SQL = BUILD_EXPOSURE_SQL
 
 
+def build_exposure_for_zips(spark: SparkSession, tables_dir: str, zips: DataFrame) -> DataFrame:
+    """The rows that the exposure table has for ``zips`` (zip), without building the others."""
+    cells = zip_geohash_cells(spark, tables_dir).join(zips, "zip", "left_semi")
+    return tiers.build_exposure(cells, _sums(spark, tables_dir))
+
+
 def build_exposure_for_glob(spark: SparkSession, tables_dir: str,
                             pattern: str = DEFAULT_PATTERN,
                             tier_list=tiers.DEFAULT_TIERS) -> DataFrame:

@@ -296,3 +296,24 @@ SELECT state_code || '-' || county_code || '-' || site_num AS site, cell, lat, l
        hour, dayornight_hour AS dayornight, toxin, unit, reading, source_file
 FROM ({TYPED_READINGS_WITH_RAW_SQL}) t
 """
+
+
+def daily_site_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, coverage, mean and maximum of each site, parameter and instrument per local day."""
+    return readings.daily_summaries(latest_reading_revisions(spark, tables_dir))
+
+
+DAILY_SITE_SUMMARIES_SQL = f"""
+WITH r AS (
+  SELECT *, CAST(split_part(time_local, ':', 1) AS INTEGER) AS hour
+  FROM ({LATEST_READING_REVISIONS_SQL}) l
+  WHERE regexp_full_match(time_local, '([01]?[0-9]|2[0-3]):[0-5][0-9]')
+    AND regexp_full_match(date_local, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+    AND try_cast(date_local AS DATE) IS NOT NULL
+    AND sample_measurement IS NOT NULL AND NOT isnan(sample_measurement))
+SELECT state_code, county_code, site_num, parameter_code, poc, date_local, units_of_measure,
+       count(*) AS observation_count, 100.0 * count(DISTINCT hour) / 24 AS observation_percent,
+       avg(sample_measurement) AS arithmetic_mean, max(sample_measurement) AS first_max_value,
+       arg_min(hour, (-sample_measurement, hour)) AS first_max_hour
+FROM r GROUP BY ALL
+"""

@@ -321,3 +321,55 @@ SELECT request_id,
             ELSE 'no_rows_in_range' END AS reason
 FROM q WHERE request_id NOT IN (SELECT request_id FROM answered)
 """
+
+
+def monthly_exposure_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of the all-day mean between consecutive months with data, per ZIP, toxin, unit and tier."""
+    return served.monthly_trend(served_table(spark, tables_dir))
+
+
+MONTHLY_EXPOSURE_TREND_SQL = f"""
+WITH t AS (
+  SELECT zip, toxin, unit, distance, year, month, average,
+         lag(year) OVER w AS previous_year, lag(month) OVER w AS previous_month,
+         lag(average) OVER w AS previous_average
+  FROM ({ALL_DAY_EXPOSURE_TABLE_SQL}) a
+  WHERE average IS NOT NULL AND NOT isnan(average)
+  WINDOW w AS (PARTITION BY zip, toxin, unit, distance ORDER BY year, month))
+SELECT *, average - previous_average AS change FROM t WHERE previous_year IS NOT NULL
+"""
+
+
+def exposure_tier_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ZIPs that a rebuild from raw readings would serve from another tier than the served table."""
+    return served.tier_changes(served.latest_tiers(served_table(spark, tables_dir)),
+                               exposure.zip_match_tiers(spark, tables_dir))
+
+
+EXPOSURE_TIER_CHANGES_SQL = f"""
+WITH o AS (SELECT zip, arg_max(distance, aqsid) AS old_distance FROM exposure_monthly GROUP BY zip),
+n AS (SELECT zip, distance AS new_distance FROM ({exposure.ZIP_MATCH_TIERS_SQL}) m)
+SELECT coalesce(o.zip, n.zip) AS zip, old_distance, new_distance
+FROM o FULL JOIN n ON o.zip = n.zip
+WHERE old_distance IS DISTINCT FROM new_distance
+"""
+
+
+def commute_air_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daytime air at work and at home for every request with a work ZIP, month by month."""
+    asked = reports.commutes(request_table(spark, tables_dir))
+    return reports.compare_commutes(asked, exposure.build_exposure_for_zips(
+        spark, tables_dir, reports.commute_zips(asked)))
+
+
+COMMUTE_AIR_COMPARISON_SQL = f"""
+WITH r AS (SELECT DISTINCT request_id, 'z' || home_zip AS home, 'z' || work_zip AS work,
+                  100 * start_year + start_month AS lo, 100 * end_year + end_month AS hi
+           FROM exposure_requests WHERE coalesce(work_zip, '') <> ''),
+d AS (SELECT * FROM ({exposure.BUILD_EXPOSURE_TABLE_SQL}) b WHERE dayornight)
+SELECT r.request_id, h.year, h.month, h.toxin, h.unit, h.average AS home_average,
+       w.average AS work_average, h.distance AS home_distance, w.distance AS work_distance
+FROM r JOIN d h ON h.zip = r.home AND 100 * h.year + h.month BETWEEN r.lo AND r.hi
+JOIN d w ON w.zip = r.work AND w.year = h.year AND w.month = h.month
+  AND w.toxin IS NOT DISTINCT FROM h.toxin AND w.unit IS NOT DISTINCT FROM h.unit
+"""

@@ -33,6 +33,8 @@ from airgrid.plans.sql_common import (
 DEFAULT_BOX_HALF_SIDE = 0.016
 # A sensor this close (km) should be served from the finest tier.
 EDGE_RADIUS_KM = 0.61
+# Reach of the search for all sensors around a centroid.
+DEFAULT_RADIUS_KM = 20.0
 
 
 def _in_range(df: DataFrame, lat: str, lon: str) -> DataFrame:
@@ -129,6 +131,22 @@ FROM d GROUP BY zip, latitude, longitude
 """
 
 
+def zips_within_radius(spark: SparkSession, tables_dir: str, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
+    """Every sensor point within ``radius_km`` of each ZIP centroid by great-circle distance."""
+    cents, points = _ranged_centroids_and_points(spark, tables_dir)
+    return spatial.points_within_km(cents, points, radius_km).select(
+        "zip", "latitude", "longitude", "sensor_lat", "sensor_lon", "distance_km")
+
+
+ZIPS_WITHIN_RADIUS_SQL = f"""
+WITH {_RANGED},
+d AS (SELECT c.zip, c.latitude, c.longitude, p.latitude AS sensor_lat, p.longitude AS sensor_lon,
+             {haversine_sql('c.latitude', 'c.longitude', 'p.latitude', 'p.longitude')} AS distance_km
+      FROM c, p)
+SELECT * FROM d WHERE distance_km <= {DEFAULT_RADIUS_KM}
+"""
+
+
 def approx_nearest_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A sensor point per centroid within the allowed error of the nearest; here the nearest."""
     return nearest_sensor_per_zip(spark, tables_dir)
