@@ -91,8 +91,9 @@ def train(ordinary: list[str], seed: int = 0) -> tuple[list[tuple[str, str, floa
         z = np.exp((s := rows @ w) - s.max(axis=1, keepdims=True))
         return z / z.sum(axis=1, keepdims=True)
 
+    fitted, wanted = x[~held], target[~held]
     for _ in range(400):
-        w -= 2.0 * x[~held].T @ (probabilities(x[~held]) - target[~held]) / (~held).sum()
+        w -= 2.0 * fitted.T @ (probabilities(fitted) - wanted) / len(fitted)
         w[:-1] = np.sign(w[:-1]) * np.maximum(np.abs(w[:-1]) - SPARSITY, 0)
     p, other = probabilities(x[held]), y[held] == 0
     least = max(0.5, float(p[other, 1:].max(initial=0.0)))
