@@ -1,16 +1,13 @@
 """Benchmark passages inside documents, found under word edits.
 
-A random walk turns a word sequence into a longer one: at every step it emits
-the current word, and a random bit of that word decides whether it moves on.
-Two sequences a few edits apart fall back into step, so their edit distance
-becomes a number of differing positions, and a few sampled positions agree with
-good probability.  Several independent walks reach the target recall.  The walk
-starts at every word of every document; each start whose sampled words equal
-those of an item is checked by the exact edit distance.
-
-Items are walked in groups of similar length, so that no sampled position lies
-behind the end of an item.  The benchmark is taken in blocks of bounded size,
-each compared with all documents.
+A passage within k word edits of an item leaves at least one of any k + 1
+pieces of the item unchanged.  So every item is cut into one piece more than it
+may have edits, and every place of a document where one of the pieces stands is
+a candidate.  No passage within the allowed edits is missed, wherever its edits
+are.  The words around each candidate are checked by the exact edit distance.
+
+The benchmark is taken in blocks of bounded size, each compared with all
+documents.
 
 Null and empty texts hold no passage.  Items of fewer than five words say too
 little to prove a leak and match nothing.
@@ -18,7 +15,6 @@ little to prove a leak and match nothing.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -34,16 +30,15 @@ from airgrid.sources.tables import read_table
 
 MIN_ITEM_WORDS = 5
 SIMILARITY = 0.8
-RECALL = 0.95
-SAMPLED = 3
-# Share of walk positions on which two passages at the least similarity agree.
-AGREEMENT = 0.7
+# Of longer pieces only so many words are looked up.
+KEY_WORDS = 8
+MIX = np.uint64(0x9E3779B97F4A7C15)
 BLOCK_BYTES = 16 << 20
 RESULT = "doc_id long, item_id long, start_word long, edits long, item_words long"
 
 
-def walks_needed(recall: float = RECALL, sampled: int = SAMPLED, agreement: float = AGREEMENT) -> int:
-    return math.ceil(math.log(1 - recall) / math.log(1 - agreement ** sampled))
+def allowed_edits(n_words: int, similarity: float) -> int:
+    return int(n_words * (1 - similarity) + 1e-9)
 
 
 def tokens(text: str | None) -> np.ndarray:
@@ -52,87 +47,77 @@ def tokens(text: str | None) -> np.ndarray:
     return np.fromiter((crc32(w) or 1 for w in words), dtype=np.uint32, count=len(words))
 
 
-@dataclass
-class Walk:
-    """One random walk and the steps at which it samples words."""
-
-    steps: np.ndarray
-    factors: np.ndarray
-
-    @classmethod
-    def draw(cls, length: int, seed: int, sampled: int = SAMPLED) -> Walk:
-        rng = np.random.default_rng([length, seed])
-        # One step from each part of the walk.
-        edges = np.linspace(0, length, sampled + 1).astype(int)
-        steps = np.array([rng.integers(a, max(a + 1, b)) for a, b in zip(edges, edges[1:])])
-        return cls(np.unique(steps), rng.integers(1, 1 << 32, size=length, dtype=np.uint32) | np.uint32(1))
-
-    def sample(self, words: np.ndarray, starts: np.ndarray,
-               tables: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """Starts, their keys, and the words sampled at each step.
-
-        ``tables`` marks, by their low 16 bits, the words that items have at a
-        step; starts with another word there are dropped at once.
-        """
-        at, keys, seen = starts, np.zeros(len(starts), dtype=np.uint64), []
-        for step in range(self.steps[-1] + 1):
-            word = words[at]
-            if step in self.steps:
-                if tables is not None:
-                    alive = tables[len(seen)][word & np.uint32(0xFFFF)]
-                    at, keys, starts, word = at[alive], keys[alive], starts[alive], word[alive]
-                keys = keys * np.uint64(0x9E3779B97F4A7C15) + word
-                seen.append(word)
-            at = at + ((word * self.factors[step]) >> np.uint32(31))
-        return starts, keys, seen
+def rolling_keys(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length up to ``longest``, a key of the words that start at every place."""
+    keys = np.zeros(len(words), dtype=np.uint64)
+    for length in range(1, longest + 1):
+        keys = keys[:len(words) - length + 1] * MIX + words[length - 1:]
+        yield length, keys
 
 
 @dataclass
-class ItemGroup:
-    """Items of ``length`` to 2 * length - 1 words under one walk."""
+class Pieces:
+    """Pieces of items that are looked up by equally many words, sorted by key.
+
+    ``marks`` tells by the high bits of a key, mixed once more, whether any piece may have it.
+    """
 
-    length: int
-    walk: Walk
     keys: np.ndarray
     items: np.ndarray
-    tables: list[np.ndarray]
-
-
-def build_groups(item_tokens: list[np.ndarray], walks: int) -> list[ItemGroup]:
-    by_length: dict[int, list[int]] = {}
-    for i, t in enumerate(item_tokens):
-        if len(t) >= MIN_ITEM_WORDS:
-            by_length.setdefault(max(MIN_ITEM_WORDS, 1 << (len(t).bit_length() - 1)), []).append(i)
-    groups = []
-    for length, items in sorted(by_length.items()):
-        flat = np.concatenate([item_tokens[i] for i in items])
-        starts = np.cumsum([0, *[len(item_tokens[i]) for i in items[:-1]]])
-        for seed in range(walks):
-            walk = Walk.draw(length, seed)
-            _, keys, seen = walk.sample(flat, starts)
-            tables = []
-            for word in seen:
-                tables.append(np.zeros(1 << 16, dtype=bool))
-                tables[-1][word & np.uint32(0xFFFF)] = True
-            order = np.argsort(keys, kind="stable")
-            groups.append(ItemGroup(length, walk, keys[order], np.array(items)[order], tables))
-    return groups
+    offsets: np.ndarray
+    marks: np.ndarray
 
-
-def edit_distance(item: np.ndarray, text: np.ndarray) -> int:
-    """Least word edits between the whole item and any beginning of ``text``.
-
-    Bit-parallel: the bits of one integer hold a column of the distance table.
+    @classmethod
+    def of(cls, rows: list[tuple[int, int, int]]) -> Pieces:
+        keys, items, offsets = (np.array(c, dtype=t) for c, t in zip(zip(*rows), (np.uint64, np.int64, np.int64)))
+        order = np.argsort(keys, kind="stable")
+        marks = np.zeros(1 << max(16, (16 * len(keys)).bit_length()), dtype=bool)
+        marks[cls.slots(keys, marks)] = True
+        return cls(keys[order], items[order], offsets[order], marks)
+
+    @staticmethod
+    def slots(keys: np.ndarray, marks: np.ndarray) -> np.ndarray:
+        return (keys * MIX) >> np.uint64(65 - len(marks).bit_length())
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(item, place, place where the item would start) for every place where a piece stands."""
+        at = np.flatnonzero(self.marks[self.slots(keys, self.marks)])
+        low, high = (np.searchsorted(self.keys, keys[at], side) for side in ("left", "right"))
+        n = high - low
+        piece = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+        at = np.repeat(at, n)
+        return self.items[piece], at, at - self.offsets[piece]
+
+
+def build_pieces(item_tokens: list[np.ndarray], similarity: float = SIMILARITY) -> dict[int, Pieces]:
+    """The pieces of all items, by the number of words that are looked up."""
+    rows: dict[int, list[tuple[int, int, int]]] = {}
+    for i, words in enumerate(item_tokens):
+        n = len(words)
+        if n < MIN_ITEM_WORDS:
+            continue
+        count = allowed_edits(n, similarity) + 1
+        keys = dict(rolling_keys(words, min(KEY_WORDS, -(-n // count))))
+        for j in range(count):
+            begin, end = n * j // count, n * (j + 1) // count
+            length = min(KEY_WORDS, end - begin)
+            rows.setdefault(length, []).append((int(keys[length][begin]), i, begin))
+    return {length: Pieces.of(r) for length, r in rows.items()}
+
+
+def edits_by_end(item: np.ndarray, text: np.ndarray, anywhere: bool = False) -> list[int]:
+    """Least word edits between the whole item and a part of ``text`` that ends behind each word.
+
+    The part starts with ``text``, or ``anywhere``.  Bit-parallel: the bits of one
+    integer hold a column of the distance table.
     """
     n = len(item)
-    if np.array_equal(item, text[:n]):
-        return 0
     masks: dict[int, int] = {}
     for i, w in enumerate(item.tolist()):
         masks[w] = masks.get(w, 0) | 1 << i
-    full, last = (1 << n) - 1, 1 << (n - 1)
+    full, last, first = (1 << n) - 1, 1 << (n - 1), int(not anywhere)
     up, down, score = full, 0, n
-    best = n
+    scores = []
     for w in text.tolist():
         equal = masks.get(w, 0)
         x = equal | down
@@ -140,40 +125,65 @@ def edit_distance(item: np.ndarray, text: np.ndarray) -> int:
         right_up = down | ~(diagonal | up) & full
         right_down = up & diagonal
         score += (right_up & last != 0) - (right_down & last != 0)
-        right_up = (right_up << 1 | 1) & full
+        right_up = (right_up << 1 | first) & full
         right_down = right_down << 1 & full
         up = right_down | ~(x | right_up) & full
         down = right_up & x
-        best = min(best, score)
-    return best
+        scores.append(score)
+    return scores
 
 
-def find_in_batch(texts: list[str | None], item_tokens: list[np.ndarray], groups: list[ItemGroup],
+def edit_distance(item: np.ndarray, text: np.ndarray) -> int:
+    """Least word edits between the whole item and any beginning of ``text``."""
+    return min([len(item), *edits_by_end(item, text)])
+
+
+def closest_passage(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
+    """(edits, start) of the part of ``text`` with the least edits, the first of several."""
+    # Read backwards, a part ends where it starts.
+    edits = edits_by_end(item[::-1], text[::-1], anywhere=True)[::-1]
+    return min(zip(edits, range(len(edits))))
+
+
+def closest_near(item: np.ndarray, text: np.ndarray, starts: list[int], similarity: float) -> tuple[int, int]:
+    """(edits, start) of the closest passage that starts near one of the ascending ``starts``."""
+    n, allowed = len(item), allowed_edits(len(item), similarity)
+    for start in starts:
+        if start >= 0 and np.array_equal(item, text[start:start + n]):
+            return 0, start
+    windows: list[list[int]] = []
+    for start in starts:
+        begin, end = max(0, start - allowed), start + n + allowed
+        if windows and begin <= windows[-1][1]:
+            windows[-1][1] = end
+        else:
+            windows.append([begin, end])
+    closest = [(closest_passage(item, text[begin:end]), begin) for begin, end in windows]
+    return min((edits, begin + start) for (edits, start), begin in closest)
+
+
+def find_in_batch(texts: list[str | None], item_tokens: list[np.ndarray], pieces: dict[int, Pieces],
                   similarity: float = SIMILARITY) -> list[tuple[int, int, int, int]]:
     """(row, item, start word, edits) of the closest passage for each text and item that match."""
+    if not pieces or not texts:
+        return []
     parts = [tokens(t) for t in texts]
-    longest = max((len(t) for t in item_tokens), default=0)
-    gap = np.zeros(2 * longest + 1, dtype=np.uint32)  # walks end here instead of in the next text
-    flat = np.concatenate([x for p in parts for x in (p, gap)]) if parts else gap
-    lengths = np.array([len(p) for p in parts], dtype=np.int64)
-    begins = np.cumsum(np.r_[0, lengths[:-1] + len(gap)]) if len(parts) else lengths
-    starts = np.flatnonzero(flat)
-    pairs = set()
-    for g in groups:
-        at, keys, _ = g.walk.sample(flat, starts, g.tables)
-        low, high = np.searchsorted(g.keys, keys, "left"), np.searchsorted(g.keys, keys, "right")
-        for i in np.flatnonzero(high > low):
-            pairs.update((int(at[i]), int(item)) for item in g.items[low[i]:high[i]])
-    best: dict[tuple[int, int], tuple[int, int]] = {}
-    for at, item in sorted(pairs):
-        words = item_tokens[item]
-        allowed = int(len(words) * (1 - similarity) + 1e-9)
-        row = int(np.searchsorted(begins, at, "right")) - 1
-        end = min(begins[row] + lengths[row], at + len(words) + allowed)
-        edits = edit_distance(words, flat[at:end])
-        if edits <= allowed and (edits, at) < best.get((row, item), (allowed + 1, 0)):
-            best[row, item] = (edits, at)
-    return [(row, item, int(at - begins[row]), edits) for (row, item), (edits, at) in best.items()]
+    gap = np.zeros(1, dtype=np.uint32)  # no piece holds this word, so none spans two texts
+    flat = np.concatenate([x for p in parts for x in (p, gap)])
+    ends = np.cumsum([len(p) + 1 for p in parts]) - 1
+    begins = np.r_[0, ends[:-1] + 1]
+    items, at, starts = (np.concatenate(x) for x in zip(*(
+        pieces[length].find(keys) for length, keys in rolling_keys(flat, min(max(pieces), len(flat))) if length in pieces)))
+    rows = np.searchsorted(ends, at)
+    places = np.unique(np.stack([rows, items, starts - begins[rows]], axis=1), axis=0)
+    found = []
+    for same in np.split(places, np.flatnonzero(np.any(places[1:, :2] != places[:-1, :2], axis=1)) + 1):
+        if len(same):
+            row, item = same[0, :2].tolist()
+            edits, start = closest_near(item_tokens[item], parts[row], same[:, 2].tolist(), similarity)
+            if edits <= allowed_edits(len(item_tokens[item]), similarity):
+                found.append((row, item, start, edits))
+    return found
 
 
 def benchmark_blocks(items: DataFrame, block_bytes: int) -> Iterator[pd.DataFrame]:
@@ -184,7 +194,7 @@ def benchmark_blocks(items: DataFrame, block_bytes: int) -> Iterator[pd.DataFram
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).select("item_id", "text").toPandas()
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
+def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY,
                block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per document and benchmark item that it holds, with the closest passage.
 
@@ -195,14 +205,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
     sc = docs.sparkSession.sparkContext
     for block in benchmark_blocks(items.where("item_id is not null and text is not null").distinct(), block_bytes):
         item_tokens = [tokens(t) for t in block["text"]]
-        shared = sc.broadcast((block["item_id"].tolist(), item_tokens, build_groups(item_tokens, walks_needed(recall))))
+        shared = sc.broadcast((block["item_id"].tolist(), item_tokens, build_pieces(item_tokens, similarity)))
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            ids, item_tokens, groups = shared.value
+            ids, item_tokens, pieces = shared.value
             for batch in batches:
                 for at in range(0, len(batch), 500):
                     part = batch.iloc[at:at + 500]
-                    hits = find_in_batch(part["text"].tolist(), item_tokens, groups, similarity)
+                    hits = find_in_batch(part["text"].tolist(), item_tokens, pieces, similarity)
                     yield pd.DataFrame(
                         [(part["doc_id"].iat[r], ids[i], start, edits, len(item_tokens[i])) for r, i, start, edits in hits],
                         columns=["doc_id", "item_id", "start_word", "edits", "item_words"])

@@ -116,6 +116,24 @@ def test_leaks_are_found_under_edits(spark, docs_of):
     assert len({(i, i) for i in range(30)} & found) >= 0.9 * 30
 
 
+@pytest.mark.parametrize("place", ["start", "middle", "end", "spread"])
+def test_leaks_are_found_wherever_the_edits_are(place):
+    rng = random.Random(4)
+    items, texts, want = [], [], []
+    for i, n in enumerate([5, 8, 10, 14, 25, 31, 50, 64, 130]):
+        words = prose(600 + i, n).split()
+        items.append(decontaminate.tokens(" ".join(words)))
+        k = n // 5
+        for j in {"start": range(k), "middle": range(n // 2 - k // 2, n // 2 - k // 2 + k), "end": range(n - k, n),
+                  "spread": rng.sample(range(n), k)}[place]:
+            words[j] = f"new{j}"
+        texts.append(f"{prose(700 + i, 40)} {' '.join(words)} {prose(800 + i, 40)}")
+        text = decontaminate.tokens(texts[-1])
+        edits, start = min((decontaminate.edit_distance(items[-1], text[s:s + n + k]), s) for s in range(len(text)))
+        want.append((i, i, start, edits))
+    assert decontaminate.find_in_batch(texts, items, decontaminate.build_pieces(items)) == want
+
+
 @pytest.mark.parametrize("length", [256, 400])
 def test_repeated_strings(docs_of, length, monkeypatch):
     shared = prose(8, 200)
