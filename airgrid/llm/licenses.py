@@ -1,11 +1,14 @@
 """Licence notices in documents, by a trained paragraph classifier.
 
 Every line is a paragraph.  A sparse logistic regression over its words and word
-pairs gives the licence family, or ``unknown``.  It is trained with numpy on the
-notices below, with words lost and added, and on a bounded sample of ordinary
-lines.  The least probability that counts as a finding is calibrated on lines kept
-from training.  A finding is confirmed if most words of one of the family's notices
-stand in the paragraph.
+pairs tells ordinary lines from notices and gives the licence family.  It is trained
+with numpy on the notices below, with words lost and added, and on a bounded sample
+of ordinary lines.  The least probability that counts as a finding is calibrated on
+lines kept from training.  A finding is confirmed if most words of one of the family's
+notices stand in the paragraph.
+
+A line that reads like a licence or rights notice but belongs to none of the families
+has the family ``unknown`` and is never confirmed.
 
 Applying the model takes only DataFrame expressions: lines without any word that
 licence notices have to themselves are dropped at once, and the others are
@@ -43,10 +46,20 @@ NOTICES = {
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
 }
-# Talk of licences that grants nothing.
-OTHER = ["You need a driving license.", "A license is required for this software.", "All rights reserved.",
-         "The license fee is due every year.", "Copyright notice and terms of use."]
-UNKNOWN = "unknown"
+# Notices of no family above; any name may stand for the star.
+UNNAMED = ["All rights reserved.", "Copyright (c) 2020 *. All rights reserved.", "Copyright 2020 by *.",
+           "Copyright *.", "Copyright (c) *.",
+           "Licensed under the * License.", "Released under the * License, version 2.0.", "Licensed under *.",
+           "This work is licensed under the * Public License, version 1.0.", "SPDX-License-Identifier: *",
+           "Distributed under the terms of the * licence.", "Use of this source code is governed by the * license.",
+           "This file is subject to the terms of the * License.", "This software is available under the * License.",
+           "Licensed under the GNU Affero General Public License, version 3.", "SPDX-License-Identifier: AGPL-3.0-only",
+           "Licensed under CC BY-ND 4.0.", "Licensed under CC BY-NC-SA 4.0.", "Licensed under CC BY-NC-ND 4.0."]
+# Talk of licences and rights that grants and reserves nothing.
+OTHER = ["You need a driving license.", "A license is required for this software.", "A table is reserved for you.",
+         "The license fee is due every year.", "Copyright notice and terms of use.", "They asked for permission.",
+         "The law gives equal rights to all.", "The copyright office is closed."]
+ORDINARY, UNKNOWN = "ordinary", "unknown"
 SAMPLE_LINES = 2000
 COPIES = 40
 SPARSITY = 1e-3
@@ -59,25 +72,28 @@ def _features(words: list[str]) -> set[str]:
 
 
 def _tokens(line: str) -> list[str]:
-    return [w for w in re.split(SPLIT, line.lower()) if w]
+    return [w for w in re.split(SPLIT, line.lower().replace("©", " copyright ")) if w]
 
 
 def train(ordinary: list[str], seed: int = 0) -> tuple[list[tuple[str, str, float]], list[str], float]:
     """Weights as (feature, family, weight) with the bias as feature "", cue words, least probability."""
     rng = np.random.default_rng(seed)
     common = {w for line in ordinary for w in _tokens(line)}
-    notices = {k: [_tokens(t) for t in v] for k, v in NOTICES.items()}
-    cues = sorted({w for v in notices.values() for t in v for w in t if len(w) > 1} - common)
-    # Only features with a cue word, so that a line without cues scores as the bias alone.
-    names = sorted({f for v in notices.values() for t in v for f in _features(t) if set(f.split()) & set(cues)}
-                   | {f for t in OTHER for f in _features(_tokens(t)) if set(f.split()) & set(cues)})
-    column, classes = {f: i for i, f in enumerate(names)}, [UNKNOWN, *notices]
-    filler = sorted(common) or ["text"]
+    notices = {UNKNOWN: UNNAMED, **NOTICES}
+    notice_words = [_tokens(t) for v in notices.values() for t in v]
+    cues = sorted({w for t in notice_words for w in t if len(w) > 1} - common)
+    # Only features that ordinary lines lack: those with a cue word, and pairs of common words not seen together.
+    seen = {f for line in ordinary for f in _features(_tokens(line))}
+    names = sorted({f for t in [*notice_words, *map(_tokens, OTHER)] for f in _features(t)
+                    if set(f.split()) & set(cues) or " " in f and f not in seen})
+    column, classes = {f: i for i, f in enumerate(names)}, [ORDINARY, *notices]
+    filler = np.array(sorted(common) or ["text"])
     lines, y = [_tokens(t) for t in ordinary], [0] * len(ordinary)
-    for k, texts in enumerate([[_tokens(t) for t in OTHER], *notices.values()]):
+    for k, texts in enumerate([OTHER, *notices.values()]):
         for t in texts:
             for copy in range(COPIES):
-                own = [w for w in t if not copy or rng.random() > 0.1]
+                name = " ".join(rng.choice(filler, rng.integers(1, 4)))
+                own = [w for w in _tokens(t.replace("*", name)) if not copy or rng.random() > 0.1]
                 lines.append([*rng.choice(filler, rng.integers(0, 8)), *own, *rng.choice(filler, rng.integers(0, 8))])
                 y.append(k)
     x, y = np.zeros((len(lines), len(names) + 1)), np.array(y)
@@ -96,29 +112,32 @@ def train(ordinary: list[str], seed: int = 0) -> tuple[list[tuple[str, str, floa
         w -= 2.0 * fitted.T @ (probabilities(fitted) - wanted) / len(fitted)
         w[:-1] = np.sign(w[:-1]) * np.maximum(np.abs(w[:-1]) - SPARSITY, 0)
     p, other = probabilities(x[held]), y[held] == 0
-    least = max(0.5, float(p[other, 1:].max(initial=0.0)))
+    least = max(0.5, float(1 - p[other, 0].min(initial=1.0)))
     weights = [(f, classes[k], float(w[i, k])) for i, f in enumerate([*names, ""]) for k in range(len(classes)) if w[i, k]]
     return weights, cues, min(least, 0.9)
 
 
 def learn(docs: DataFrame, sample_lines: int = SAMPLE_LINES) -> tuple[list[tuple[str, str, float]], list[str], float]:
-    """Train against up to ``sample_lines`` lines of the corpus that do not speak of licences."""
+    """Train against up to ``sample_lines`` lines of the corpus that do not speak of licences or rights."""
     lines = (docs.select(F.explode(F.split("text", "\n")).alias("line"))
-             .where(~F.col("line").rlike("(?i)licen[sc]|copyright|spdx|permission|creative commons")))
+             .where(~F.col("line").rlike("(?i)licen[sc]|copyright|spdx|permission|creative commons|reserved|©")))
     chosen = lines.select(F.xxhash64("line").alias("hash"), F.substring("line", 1, 1000).alias("line"))
     return train([r["line"] for r in chosen.orderBy("hash").limit(sample_lines).collect()])
 
 
 def find_licenses(docs: DataFrame, model: tuple[list[tuple[str, str, float]], list[str], float]) -> DataFrame:
-    """(doc_id, line, family, probability, confirmed) for every line that holds a licence notice."""
+    """(doc_id, line, family, probability, confirmed) for every line that holds a licence notice.
+
+    ``probability`` is that of the family, and for ``unknown`` that of any notice.
+    """
     weights, cues, least = model
     spark = docs.sparkSession
     table = stored(spark.createDataFrame(weights, "feature string, class string, weight double"), "licence_weights")
-    bias = {c: 0.0 for c in [UNKNOWN, *NOTICES]} | {c: w for f, c, w in weights if not f}
+    bias = {c: 0.0 for c in [ORDINARY, UNKNOWN, *NOTICES]} | {c: w for f, c, w in weights if not f}
     cue = F.array(*map(F.lit, cues))
     lines = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                          F.posexplode(F.split("text", "\n")).alias("line", "text"))
-             .select("doc_id", "text_hash", "line", F.split(F.lower("text"), SPLIT).alias("words"))
+             .select("doc_id", "text_hash", "line", F.split(F.replace(F.lower("text"), F.lit("©"), F.lit(" copyright ")), SPLIT).alias("words"))
              .where(F.arrays_overlap("words", cue)).dropDuplicates(["doc_id", "text_hash", "line"])
              .withColumn("words", F.filter("words", lambda w: w != "")))
     pairs = F.zip_with(F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))), F.slice("words", 2, F.size("words")),
@@ -130,11 +149,15 @@ def find_licenses(docs: DataFrame, model: tuple[list[tuple[str, str, float]], li
               .agg(F.first("words").alias("words"), *[logit(c) for c in bias]))
     options = F.array(*[F.struct(F.col(f"`{c}`").alias("logit"), F.lit(c).alias("family")) for c in bias])
     total: Column = sum((F.exp(F.col(f"`{c}`") - F.col("best.logit")) for c in bias), F.lit(0.0))
-    best = scored.withColumn("best", F.array_max(options)).withColumn("probability", 1 / total)
+    best = (scored.withColumn("best", F.array_max(options)).withColumn("of_best", 1 / total)
+            .withColumn("of_notice", 1 - F.exp(F.col(ORDINARY) - F.col("best.logit")) / total))
+    named = ~F.col("best.family").isin(ORDINARY, UNKNOWN) & (F.col("of_best") >= least)
+    found = (best.where(named | (F.col("of_notice") >= least))
+             .withColumn("family", F.when(named, F.col("best.family")).otherwise(UNKNOWN))
+             .withColumn("probability", F.when(named, F.col("of_best")).otherwise(F.col("of_notice"))))
     overlap = {k: F.greatest(F.lit(0.0), *[_share(_tokens(t)) for t in v]) for k, v in NOTICES.items()}
-    confirmed = F.coalesce(*[F.when(F.col("best.family") == k, v >= MIN_OVERLAP) for k, v in overlap.items()])
-    return (best.where((F.col("best.family") != UNKNOWN) & (F.col("probability") >= least))
-            .select("doc_id", "line", "best.family", "probability", confirmed.alias("confirmed")))
+    confirmed = F.coalesce(*[F.when(F.col("family") == k, v >= MIN_OVERLAP) for k, v in overlap.items()], F.lit(False))
+    return found.select("doc_id", "line", "family", "probability", confirmed.alias("confirmed"))
 
 
 def _share(notice: list[str]) -> Column:

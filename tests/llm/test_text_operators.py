@@ -194,6 +194,17 @@ def test_license_notices(docs_of):
     assert got == {(0, 1, "mit", True), (4, 0, "apache", True)}
 
 
+def test_notices_of_no_known_family_are_unknown(docs_of):
+    ordinary = [prose(500 + i, 20) for i in range(200)]
+    notices = ["All rights reserved.", "Released under the ISC License.", "Licensed under the Eclipse Public License 2.0.",
+               "© 2021 Example Press", "Licensed under CC BY-ND 4.0."]
+    docs = docs_of([*enumerate(notices), (5, "Licensed under CC BY 4.0."), (6, "The license fee is due every year."),
+                    (7, ordinary[0])])
+    got = {r["doc_id"]: (r["family"], r["confirmed"]) for r in
+           licenses.find_licenses(docs, licenses.train(ordinary)).collect()}
+    assert got == {**{i: ("unknown", False) for i in range(5)}, 5: ("cc-by", True)}
+
+
 @pytest.mark.parametrize("split_bytes", ["128m", "300"])
 def test_archives_round_trip(spark, tmp_path, split_bytes):
     # Pages that carry archive headers of their own, made up for the test.
