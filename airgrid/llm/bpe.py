@@ -142,5 +142,7 @@ def token_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def with_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` with their token ids."""
-    return encode(docs, ranks_path())
+    """``docs`` with their token ids, and in ``restored`` whether these decode to exactly the text."""
+    path = ranks_path()
+    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return decode(encode(docs, path), path).withColumn("restored", same).drop("decoded")

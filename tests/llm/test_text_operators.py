@@ -166,6 +166,13 @@ def test_bpe_chunks_give_the_ids_of_the_whole_text(docs_of):
         assert bytes(r["decoded"]).decode() == text
 
 
+def test_tokens_are_compared_with_their_text(docs_of, spark):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    rows = bpe.with_tokens(spark, docs_of([(0, None), (1, ""), (2, "é日本語  now\n")]), "").collect()
+    assert [r["restored"] for r in rows] == [True] * 3
+
+
 def test_toxicity_learns_words():
     rng = random.Random(3)
     clean = [prose(400 + i, 30) for i in range(600)]
