@@ -34,7 +34,7 @@ SIMILARITY = 0.8
 KEY_WORDS = 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BLOCK_BYTES = 16 << 20
-RESULT = "doc_id long, item_id long, start_word long, edits long, item_words long"
+RESULT = "doc_id long, text_hash long, item_id long, start_word long, edits long, item_words long"
 
 
 def allowed_edits(n_words: int, similarity: float) -> int:
@@ -194,12 +194,12 @@ def benchmark_blocks(items: DataFrame, block_bytes: int) -> Iterator[pd.DataFram
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).select("item_id", "text").toPandas()
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY,
-               block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """One row per document and benchmark item that it holds, with the closest passage.
+def find_passages(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY,
+                  block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The closest passage for each row of ``docs`` (doc_id, text) and each item that it holds.
 
     A passage matches if at most ``1 - similarity`` of the item's words have to
-    be inserted, deleted or replaced.  Rows without doc_id or item_id are ignored.
+    be inserted, deleted or replaced.  No doc_id may be null.
     """
     found = []
     sc = docs.sparkSession.sparkContext
@@ -214,12 +214,23 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
                     part = batch.iloc[at:at + 500]
                     hits = find_in_batch(part["text"].tolist(), item_tokens, pieces, similarity)
                     yield pd.DataFrame(
-                        [(part["doc_id"].iat[r], ids[i], start, edits, len(item_tokens[i])) for r, i, start, edits in hits],
-                        columns=["doc_id", "item_id", "start_word", "edits", "item_words"])
+                        [(part["doc_id"].iat[r], part["text_hash"].iat[r], ids[i], start, edits, len(item_tokens[i]))
+                         for r, i, start, edits in hits],
+                        columns=["doc_id", "text_hash", "item_id", "start_word", "edits", "item_words"])
+
+        found.append(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInPandas(search, RESULT))
+    return reduce(DataFrame.unionByName, found)
+
+
+def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY,
+               block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """One row per document and benchmark item that it holds, with the closest passage.
 
-        found.append(docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(search, RESULT))
+    Rows without doc_id or item_id are ignored.
+    """
+    found = find_passages(docs.where("doc_id is not null"), items, similarity, block_bytes)
     best = F.min(F.struct("edits", "start_word", "item_words")).alias("best")
-    return (reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id").agg(best)
+    return (found.groupBy("doc_id", "item_id").agg(best)
             .select("doc_id", "item_id", "best.start_word", "best.edits", "best.item_words"))
 
 
@@ -229,6 +240,12 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the documents that hold a benchmark item.
+
+    Different texts that share a doc_id, or have none, are judged each by itself.
+    """
+    # Equal texts hold equal passages, so a missing doc_id may look like any other.
+    known = docs.withColumn("__doc", F.coalesce("doc_id", F.lit(0))).withColumn("__text", F.xxhash64("text"))
+    leaks = (find_passages(known.select(F.col("__doc").alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+             .select(F.col("doc_id").alias("__doc"), F.col("text_hash").alias("__text")).distinct())
+    return known.join(leaks, ["__doc", "__text"], "left_anti").select(*docs.columns)

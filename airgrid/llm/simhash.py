@@ -52,12 +52,12 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) of every row."""
+    """(doc_id, text_hash, fingerprint) of every row."""
     @F.pandas_udf("long")
     def of(text: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in text], dtype="int64")
 
-    return docs.select("doc_id", of("text").alias("fingerprint"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), of("text").alias("fingerprint"))
 
 
 def _remainder(x: np.ndarray) -> np.ndarray:
@@ -172,6 +172,21 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     return rows.mapInPandas(lambda b: _links(b, max_bits), "a long, b long").distinct()
 
 
+def first_rows(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """(fingerprint, first): the first row in the component of every fingerprint.
+
+    It has the smallest doc_id and, of different texts with this doc_id, the
+    smallest text_hash.  Rows without a doc_id come last.
+    """
+    roots = connected_components(fingerprint_links(prints, max_bits)).withColumnRenamed("node", "fingerprint")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    by_print = (prints.groupBy("fingerprint").agg(F.min(row).alias("first"))
+                .join(roots, "fingerprint", "left")
+                .withColumn("root", F.coalesce("root", "fingerprint")))
+    least = by_print.groupBy("root").agg(F.min("first").alias("first"))
+    return by_print.select("fingerprint", "root").join(least, "root").select("fingerprint", "first")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
 
@@ -180,13 +195,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     never a component_id unless its whole component has no other.
     """
     prints = stored(with_fingerprints(docs, shingle_words), "fingerprints")
-    roots = connected_components(fingerprint_links(prints, max_bits)).withColumnRenamed("node", "fingerprint")
-    by_print = (prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-                .join(roots, "fingerprint", "left")
-                .withColumn("root", F.coalesce("root", "fingerprint")))
-    least = by_print.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(by_print.join(least, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id")
+    return prints.join(first_rows(prints, max_bits), "fingerprint").select(
+        "doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,9 +208,11 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def first_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest doc_id of every group of near-duplicates.
 
-    Of rows that repeat this doc_id one stays.  Rows without a doc_id stay.
+    Different texts that share a doc_id are different documents.  A document
+    without a doc_id stays only if its whole group has none.
     """
-    found = near_duplicates(docs)
-    firsts = found.where("doc_id = component_id").select("doc_id").distinct()
-    one = docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return one.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    firsts = (first_rows(stored(with_fingerprints(docs), "fingerprints"))
+              .select(F.col("first.doc_id").alias("__doc"), F.col("first.text_hash").alias("__first")).distinct())
+    hashed = docs.withColumn("__text", F.xxhash64("text"))
+    one = hashed.join(firsts, F.col("doc_id").eqNullSafe(F.col("__doc")) & (F.col("__text") == F.col("__first")), "left_semi")
+    return one.dropDuplicates(["doc_id", "__text"]).select(*docs.columns)

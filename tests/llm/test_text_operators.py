@@ -74,6 +74,18 @@ def test_near_duplicate_components(docs_of):
     assert simhash.near_duplicates(docs_of([])).count() == 0
 
 
+def test_documents_are_told_apart_by_id_and_text(spark, docs_of, tmp_path):
+    item, copied, other = prose(20, 40), prose(21, 300), prose(22, 300)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    leak = f"{prose(23, 50)} {item}"
+    rows = lambda df: sorted(((r["doc_id"], r["text"]) for r in df.collect()), key=str)
+    docs = docs_of([(1, copied), (1, other), (1, copied), (2, copied), (None, other), (None, leak), (None, leak)])
+    assert rows(simhash.first_of_each_group(spark, docs, "")) == sorted([(1, copied), (1, other), (None, leak)], key=str)
+    docs = docs_of([(0, copied), (1, leak), (1, other), (None, leak), (None, copied)])
+    assert rows(decontaminate.without_leaks(spark, docs, str(tmp_path))) == sorted(
+        [(0, copied), (1, other), (None, copied)], key=str)
+
+
 def test_links_connect_what_all_pairs_connect():
     rng = np.random.default_rng(1)
     f = np.unique(rng.integers(0, 1 << 14, 60, dtype=np.int64) << 49)
