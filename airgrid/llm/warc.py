@@ -139,12 +139,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _split_record(value: Column) -> list[Column]:
-    """Headers as text, and the payload behind the HTTP headers as bytes."""
+    """Headers as text, and the payload as bytes: the block, without HTTP headers if it is an HTTP message."""
     # The cast keeps every byte, whether or not it is valid UTF-8.
     end = "\r\n\r\n"
     text = value.cast("string")
     header = F.substring_index(text, end, 1)
-    skipped = F.octet_length(F.substring_index(text, end, 2)) + 4
+    is_http = header.rlike("(?im)^content-type:[ \\t]*application/http\\b")
+    skipped = F.octet_length(F.when(is_http, F.substring_index(text, end, 2)).otherwise(header)) + 4
     return [header.alias("header"),
             F.substring(value, skipped + 1, F.octet_length(value) - skipped - 4).alias("payload")]
 

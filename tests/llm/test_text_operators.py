@@ -238,3 +238,15 @@ def test_archives_round_trip(spark, tmp_path, split_bytes):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == {f"<urn:page:{i}>": "" if i == 3 else h or "" for i, h in enumerate(html)}
+
+
+def test_only_http_records_lose_http_headers(spark, tmp_path):
+    # Records made up for the test.
+    blocks = [("warcinfo", "application/warc-fields", "software: x\r\n"), ("conversion", "text/plain", "one\r\n\r\ntwo\r\n\r\n"),
+              ("resource", None, "plain"), ("response", "application/http; msgtype=response", "HTTP/1.1 200 OK\r\n\r\nbody")]
+    records = [f"WARC/1.0\r\nWARC-Type: {kind}\r\n" + (f"Content-Type: {mime}\r\n" if mime else "")
+               + f"Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n" for kind, mime, block in blocks]
+    (tmp_path / "a.warc").write_bytes("".join(records).encode())
+    got = {r["kind"]: bytes(r["payload"]).decode() for r in
+           warc.read_archives(spark, str(tmp_path)).withColumn("kind", warc.header_field("WARC-Type")).collect()}
+    assert got == {kind: block.removeprefix("HTTP/1.1 200 OK\r\n\r\n") for kind, _, block in blocks}
