@@ -61,11 +61,12 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REV
     rows.select(record.alias("value")).write.option("compression", compression).option("lineSep", "\n").text(path)
 
 
-def _chunks(spark: SparkSession, path: str, with_text: bool) -> DataFrame:
+def _chunks(spark: SparkSession, path: str) -> DataFrame:
     """The stretches from one magic text to the next, with their place in the file.
 
     ``start`` counts from the first stretch of the split ("block").  Spark reads large
-    uncompressed files in several splits; every stretch belongs to exactly one.
+    uncompressed files in several splits; every stretch belongs to exactly one.  The
+    next reading may split the files elsewhere, so places of two readings do not match.
     """
     raw = (spark.read.option("lineSep", MAGIC).text(path)
            .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
@@ -79,19 +80,14 @@ def _chunks(spark: SparkSession, path: str, with_text: bool) -> DataFrame:
                 if split != (file, block):
                     split, start = (file, block), 0
                 size = len(value) + len(MAGIC)
-                if with_text:
-                    out.append((file, block, start, value))
-                else:
-                    head = value.find(b"\r\n\r\n") + 4
-                    found = LENGTH.search(value[:head].replace(b"\r", b"")) if head > 3 else None
-                    # From one magic text to the next: magic, headers, block and two line ends.
-                    out.append((file, block, start, size, len(MAGIC) + head + int(found[1]) + 4 if found else None))
+                head = value.find(b"\r\n\r\n") + 4
+                found = LENGTH.search(value[:head].replace(b"\r", b"")) if head > 3 else None
+                # From one magic text to the next: magic, headers, block and two line ends.
+                out.append((file, block, start, size, len(MAGIC) + head + int(found[1]) + 4 if found else None, value))
                 start += size
-            names = [*PLACE, "value"] if with_text else [*PLACE, "size", "span"]
-            yield pd.DataFrame(out, columns=names).astype({} if with_text else {"span": "Int64"})
+            yield pd.DataFrame(out, columns=[*PLACE, "size", "span", "value"]).astype({"span": "Int64"})
 
-    last = "value binary" if with_text else "size long, span long"
-    return raw.mapInPandas(place, f"file string, block long, start long, {last}")
+    return raw.mapInPandas(place, "file string, block long, start long, size long, span long, value binary")
 
 
 def reachable(links: DataFrame) -> DataFrame:
@@ -111,13 +107,13 @@ def reachable(links: DataFrame) -> DataFrame:
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """(file, at, header, payload) of every real record, ``at`` being its byte offset."""
-    found = stored(_chunks(spark, path, with_text=False), "record_candidates")
+    found = stored(_chunks(spark, path), "record_candidates")
     blocks = found.groupBy("file", "block").agg(F.sum("size").alias("bytes"))
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     bases = blocks.select("file", "block", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("base"))
     # What stands before the first magic text of a file is a stretch of its own, usually empty.
     at = F.col("base") + F.col("start") - len(MAGIC)
-    placed = stored(found.join(bases, ["file", "block"]).select(*PLACE, "size", "span", at.alias("at")), "record_places")
+    placed = stored(found.drop("value").join(bases, ["file", "block"]).select(*PLACE, "size", "span", at.alias("at")), "record_places")
     real = reachable(placed.where("at >= 0").select("file", "at", (F.col("at") + F.col("span")).alias("to")))
     so_far = Window.partitionBy("file").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     owned = (placed.where("at >= 0").join(real.withColumn("own", F.col("at")), ["file", "at"], "left")
@@ -126,7 +122,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     parts = stored(owned.join(spans, ["file", "record"]).where("at < record + record_span")
                    .select(*PLACE, "at", "record", (F.col("size") < F.col("record_span")).alias("first_of_many"),
                            "record_span"), "record_parts")
-    chunks = _chunks(spark, path, with_text=True).join(parts, PLACE)
+    chunks = found.select(*PLACE, "value").join(parts, PLACE)
     whole = chunks.where("at = record and not first_of_many").select("file", F.col("record").alias("at"), "value")
     # A record with magic text inside was read in several stretches.
     split = parts.where("first_of_many and at = record").select("file", "record")

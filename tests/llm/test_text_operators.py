@@ -250,3 +250,19 @@ def test_only_http_records_lose_http_headers(spark, tmp_path):
     got = {r["kind"]: bytes(r["payload"]).decode() for r in
            warc.read_archives(spark, str(tmp_path)).withColumn("kind", warc.header_field("WARC-Type")).collect()}
     assert got == {kind: block.removeprefix("HTTP/1.1 200 OK\r\n\r\n") for kind, _, block in blocks}
+
+
+def test_archives_may_be_split_otherwise_while_they_are_read(spark, tmp_path, monkeypatch):
+    pages = spark.createDataFrame([(i, "u", f"{i} " * 50) for i in range(40)], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), str(tmp_path / "out"), compression="none")
+    follow = warc.reachable
+
+    def split_smaller(links):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+        return follow(links)
+
+    monkeypatch.setattr(warc, "reachable", split_smaller)
+    try:
+        assert warc.read_archives(spark, str(tmp_path / "out")).count() == 40
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
