@@ -4,8 +4,9 @@ A long text is cut into overlapping chunks, which are split into pre-tokens in
 parallel.  Two neighbouring chunks may disagree at first where they overlap,
 but once both have a pre-token boundary at the same character they agree from
 there on.  The chunks are stitched at that boundary, and each piece is encoded
-by itself.  A text that fits one chunk is encoded directly.  The result equals
-encoding the text as a whole.
+by itself.  How white space is split depends on what follows it, so a piece never
+ends in white space.  A text that fits one chunk is encoded directly.  The result
+equals encoding the text as a whole.
 
 A null text is encoded like an empty one, to no ids.
 """
@@ -50,8 +51,12 @@ def ranks_path(folder: str | None = None) -> str:
 
 
 def boundaries(text: str, pattern: str = PATTERN) -> np.ndarray:
-    """Where pre-tokens start.  The last one may go on behind the text, so it is no safe boundary."""
-    return np.array([m.start() for m in regex.finditer(pattern, text)], dtype=np.int64)
+    """Where pre-tokens start, except behind white space.
+
+    The last one may go on behind the text, so it is no safe boundary.
+    """
+    return np.array([m.start() for m in regex.finditer(pattern, text) if not text[m.start() - 1:m.start()].isspace()],
+                    dtype=np.int64)
 
 
 def meeting_point(left: np.ndarray, right: np.ndarray) -> int | None:
@@ -83,7 +88,8 @@ def encode(docs: DataFrame, path: str, chunk_chars: int = CHUNK_CHARS, overlap_c
     @F.pandas_udf("array<int>")
     def ids_of(text: pd.Series) -> pd.Series:
         enc = encoding(path)
-        return pd.Series([enc.encode_ordinary(t or "") for t in text], dtype=object)
+        # A list of numbers takes ten times the memory of an array, so no more than one exists at a time.
+        return pd.Series([np.array(enc.encode_ordinary(t or ""), dtype=np.int32) for t in text], dtype=object)
 
     @F.pandas_udf("array<long>")
     def boundaries_of(text: pd.Series, start: pd.Series) -> pd.Series:
@@ -127,7 +133,7 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
     @F.pandas_udf("binary")
     def bytes_of(ids: pd.Series) -> pd.Series:
         enc = encoding(path)
-        return pd.Series([None if i is None else enc.decode_bytes(list(i)) for i in ids], dtype=object)
+        return pd.Series([None if i is None else enc.decode_bytes(i.tolist()) for i in ids], dtype=object)
 
     return encoded.drop("decoded").withColumn("decoded", bytes_of("ids"))
 

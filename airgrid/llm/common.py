@@ -25,6 +25,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_stored(table: DataFrame) -> None:
+    """Delete a table that ``stored`` wrote in this run, once nothing reads it any more."""
+    jvm = table.sparkSession._jvm
+    for folder in {file.rpartition("/")[0] for file in table.inputFiles()}:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often it is used."""
     return F.get(F.transform(F.array(value), body), F.lit(0))

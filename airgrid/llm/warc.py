@@ -7,6 +7,9 @@ record is real if the chain of these links from the start of the file reaches
 it.  Pointer jumping doubles the reach of every link in each round, so a file of n
 records takes about log2(n) rounds and no task walks a whole file.
 
+Only places travel between tasks.  A caller who needs a digest or a header of each
+record names it, and it is computed where the record was read.
+
 Null pages are empty payloads.  Records whose header has no length, and all that
 only they lead to, are left out.
 """
@@ -20,13 +23,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airgrid.llm.common import stored
+from airgrid.llm.common import remove_stored, stored
 from airgrid.session import fresh_dir
 from airgrid.sources.tables import read_table
 
 MAGIC = "WARC/1.0\r\n"
 MIN_REVISIT_BYTES = 100
-HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 LENGTH = re.compile(rb"^content-length:\s*(\d+)\s*$", re.I | re.M)
 PLACE = ["file", "block", "start"]
 
@@ -36,7 +39,8 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REV
     """Write a record per row of ``pages`` (page_id, url, html), one archive per task.
 
     Of equal payloads of at least ``min_revisit_bytes``, the one with the smallest
-    page_id is written whole, as are rows that repeat this id; the others refer to it.
+    page_id is written whole, as are rows that repeat this id; the others refer to it
+    and keep only size and digest of the payload.
     """
     payload = F.coalesce("html", F.lit(""))
     prints = pages.select("page_id", F.octet_length(payload).alias("bytes"), F.sha2(payload, 256).alias("digest"))
@@ -46,7 +50,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REV
     rows = (pages.select("page_id", "url", payload.alias("html"), F.sha2(payload, 256).alias("digest"))
             .join(shared, "digest", "left"))
     revisit = F.coalesce(F.col("first") != F.col("page_id"), F.lit(False))
-    block = F.concat(F.lit(HTTP_HEADER), F.when(revisit, "").otherwise(F.col("html")))
+    block = F.concat(F.lit(HTTP_HEADER), F.octet_length("html"), F.lit("\r\n\r\n"), F.when(revisit, "").otherwise(F.col("html")))
     name = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
     lines = [F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
              F.concat(F.lit("WARC-Record-ID: "), name(F.col("page_id"))),
@@ -97,16 +101,24 @@ def reachable(links: DataFrame) -> DataFrame:
     while True:
         onward = state.select("file", F.col("at").alias("to"), F.col("to").alias("beyond"))
         hit = state.where("reached and to is not null").select("file", F.col("to").alias("at"), F.lit(True).alias("hit"))
+        spent = state
         state = stored(state.join(onward, ["file", "to"], "left").join(hit.distinct(), ["file", "at"], "left")
                        .select("file", "at", F.col("beyond").alias("to"),
                                (F.col("reached") | F.coalesce("hit", F.lit(False))).alias("reached")), "record_chain")
-        before, count = count, state.where("reached").count()
-        if count == before:
+        remove_stored(spent)
+        known, count = count, state.where("reached").count()
+        if count == known:
             return state.where("reached").select("file", "at")
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """(file, at, header, payload) of every real record, ``at`` being its byte offset."""
+def read_archives(spark: SparkSession, path: str, *keep: Column) -> DataFrame:
+    """(file, at, header, payload) of every real record, ``at`` being its byte offset.
+
+    ``keep`` names what to return of a record instead of header and payload: expressions
+    over these two and ``http``, the headers of an HTTP message.  They are computed before
+    records meet their places, so whole payloads are moved only if they are asked for.
+    """
+    keep = keep or (F.col("header"), F.col("payload"))
     found = stored(_chunks(spark, path), "record_candidates")
     blocks = found.groupBy("file", "block").agg(F.sum("size").alias("bytes"))
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -119,35 +131,38 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     owned = (placed.where("at >= 0").join(real.withColumn("own", F.col("at")), ["file", "at"], "left")
              .withColumn("record", F.last("own", ignorenulls=True).over(so_far)).where("record is not null"))
     spans = owned.where("at = record and span is not null").select("file", "record", F.col("span").alias("record_span"))
-    parts = stored(owned.join(spans, ["file", "record"]).where("at < record + record_span")
-                   .select(*PLACE, "at", "record", (F.col("size") < F.col("record_span")).alias("first_of_many"),
-                           "record_span"), "record_parts")
-    chunks = found.select(*PLACE, "value").join(parts, PLACE)
-    whole = chunks.where("at = record and not first_of_many").select("file", F.col("record").alias("at"), "value")
+    parts = owned.join(spans, ["file", "record"]).where("at < record + record_span")
+    whole = parts.where("at = record and size >= record_span").select(*PLACE, "at")
     # A record with magic text inside was read in several stretches.
-    split = parts.where("first_of_many and at = record").select("file", "record")
-    joined = (chunks.join(split, ["file", "record"]).groupBy("file", "record")
+    split = stored(parts.join(parts.where("at = record and size < record_span").select("file", "record"), ["file", "record"])
+                   .select(*PLACE, "at", "record"), "split_records")
+    joined = (found.select(*PLACE, "value").join(split, PLACE).groupBy("file", "record")
               .agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("parts"))
               .select("file", F.col("record").alias("at"), F.aggregate(
                   F.slice("parts", 2, F.size("parts")), F.get("parts", F.lit(0))["value"],
                   lambda a, p: F.concat(a, F.lit(MAGIC).cast("binary"), p["value"])).alias("value")))
-    return whole.unionByName(joined).select("file", "at", *_split_record(F.col("value")))
+    return _described(joined, keep).unionByName(
+        _described(found.select(*PLACE, "value"), keep).join(whole, PLACE).drop("block", "start"))
 
 
-def _split_record(value: Column) -> list[Column]:
-    """Headers as text, and the payload as bytes: the block, without HTTP headers if it is an HTTP message."""
+def _described(records: DataFrame, keep: tuple[Column, ...]) -> DataFrame:
+    """Replace ``value``, a whole record, by what is to be kept of it.
+
+    The payload is the block, without HTTP headers if it is an HTTP message.
+    """
+    places = [c for c in records.columns if c != "value"]
     # The cast keeps every byte, whether or not it is valid UTF-8.
-    end = "\r\n\r\n"
-    text = value.cast("string")
-    header = F.substring_index(text, end, 1)
-    is_http = header.rlike("(?im)^content-type:[ \\t]*application/http\\b")
-    skipped = F.octet_length(F.when(is_http, F.substring_index(text, end, 2)).otherwise(header)) + 4
-    return [header.alias("header"),
-            F.substring(value, skipped + 1, F.octet_length(value) - skipped - 4).alias("payload")]
+    end, text = "\r\n\r\n", F.col("value").cast("string")
+    is_http = F.col("header").rlike("(?im)^content-type:[ \\t]*application/http\\b")
+    skipped = F.octet_length("header") + 4 + F.coalesce(F.octet_length("http") + 4, F.lit(0))
+    return (records.withColumn("header", F.substring_index(text, end, 1))
+            .withColumn("http", F.when(is_http, F.substring_index(F.substring(text, F.length("header") + 5, F.length(text)), end, 1)))
+            .withColumn("payload", F.substring("value", skipped + 1, F.octet_length("value") - skipped - 4))
+            .select(*places, *keep))
 
 
-def header_field(name: str) -> Column:
-    return F.regexp_extract("header", f"(?im)^{re.escape(name)}: *(.*?)\\r?$", 1)
+def header_field(name: str, of: str = "header") -> Column:
+    return F.regexp_extract(of, f"(?im)^{re.escape(name)}: *(.*?)\\r?$", 1)
 
 
 def archive_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,12 +170,11 @@ def archive_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_dir(spark, "archives")
     write_archives(read_table(spark, tables_dir, "pages"), path)
     page = lambda c: F.regexp_extract(c, "<urn:page:(-?[0-9]+)>", 1).try_cast("long")
-    records = stored(read_archives(spark, path).select(
-        page(header_field("WARC-Record-ID")).alias("page_id"), F.octet_length("payload").cast("long").alias("bytes"),
-        F.sha2("payload", 256).alias("digest"), header_field("WARC-Type").alias("record_type"),
-        page(header_field("WARC-Refers-To")).alias("refers_to")), "archive_records")
-    originals = (records.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to"))
-                 .agg(F.max_by(F.struct("bytes", "digest"), "bytes").alias("original")))
-    return (records.join(originals.join(records.select("refers_to").distinct(), "refers_to", "left_semi"), "refers_to", "left")
-            .select("page_id", F.coalesce("original.bytes", "bytes").alias("payload_bytes"),
-                    F.coalesce("original.digest", "digest").alias("payload_digest"), "record_type", "refers_to"))
+    kind = header_field("WARC-Type")
+    # A revisit states size and digest of the payload that it leaves out.
+    revisit = kind == "revisit"
+    size = F.when(revisit, header_field("Content-Length", "http").try_cast("long")).otherwise(F.octet_length("payload"))
+    digest = F.when(revisit, F.substring_index(header_field("WARC-Payload-Digest"), ":", -1)).otherwise(F.sha2("payload", 256))
+    return read_archives(spark, path, page(header_field("WARC-Record-ID")).alias("page_id"), size.alias("payload_bytes"),
+                         digest.alias("payload_digest"), kind.alias("record_type"),
+                         page(header_field("WARC-Refers-To")).alias("refers_to")).drop("file", "at")

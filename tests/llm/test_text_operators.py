@@ -178,6 +178,15 @@ def test_bpe_chunks_give_the_ids_of_the_whole_text(docs_of):
         assert bytes(r["decoded"]).decode() == text
 
 
+def test_bpe_chunks_may_end_anywhere(docs_of):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    path = bpe.ranks_path()
+    texts = ["x" * n + gap + "word 12" * 30 for n in range(56, 66) for gap in ("\n\n", "\t\t", "   ", " \n ", "'re", "\u2003\u2003")]
+    for r in bpe.encode(docs_of(enumerate(texts)), path, 64, 16).collect():
+        assert list(r["ids"]) == bpe.encoding(path).encode_ordinary(texts[r["doc_id"]])
+
+
 def test_tokens_are_compared_with_their_text(docs_of, spark):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
@@ -240,6 +249,25 @@ def test_archives_round_trip(spark, tmp_path, split_bytes):
     assert got == {f"<urn:page:{i}>": "" if i == 3 else h or "" for i, h in enumerate(html)}
 
 
+def test_archive_report(spark, tmp_path):
+    long = "p" * 100
+    rows = [(5, long), (3, long), (3, long), (9, long), (1, "short"), (2, "short"), (4, None), (6, "é" * 50), (7, "é" * 50),
+            (8, "é" * 49), (3, "q" * 300), (10, "q" * 300), (11, "a\r\nWARC/1.0\r\nContent-Length: 1\r\n\r\n" * 9)]
+    schema = "page_id long, url string, html string, header int"
+    for name, given in (("full", rows), ("empty", [])):
+        (tmp_path / name).mkdir()
+        spark.createDataFrame([(i, None, h, 1) for i, h in given], schema).write.parquet(str(tmp_path / name / "pages.parquet"))
+        want = []
+        for i, html in given:
+            html = html or ""
+            data = html.encode()
+            first = min(j for j, h in given if (h or "") == html)
+            again = len(data) >= 100 and i != first
+            want.append((i, len(data), sha(data), "revisit" if again else "response", first if again else None))
+        got = warc.archive_report(spark, str(tmp_path / name)).collect()
+        assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
 def test_only_http_records_lose_http_headers(spark, tmp_path):
     # Records made up for the test.
     blocks = [("warcinfo", "application/warc-fields", "software: x\r\n"), ("conversion", "text/plain", "one\r\n\r\ntwo\r\n\r\n"),
