@@ -25,7 +25,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgrid.llm.common import documents
+from airgrid.llm.common import add_computed, documents
 
 # Split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -84,12 +84,11 @@ def stitch(chunks: list[tuple[int, np.ndarray]], length: int) -> list[tuple[int,
 
 
 def encode(docs: DataFrame, path: str, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS) -> DataFrame:
-    """Add ``ids``, the token ids of the whole ``text``."""
-    @F.pandas_udf("array<int>")
-    def ids_of(text: pd.Series) -> pd.Series:
+    """Add ``ids``, the token ids of the whole ``text``, and ``decoded``, the bytes that the ids stand for."""
+    def tokens(texts: list[str | None]) -> list[list]:
         enc = encoding(path)
-        # A list of numbers takes ten times the memory of an array, so no more than one exists at a time.
-        return pd.Series([np.array(enc.encode_ordinary(t or ""), dtype=np.int32) for t in text], dtype=object)
+        ids = [np.array(enc.encode_ordinary(t or ""), dtype=np.int32) for t in texts]
+        return [ids, [enc.decode_bytes(i.tolist()) for i in ids]]
 
     @F.pandas_udf("array<long>")
     def boundaries_of(text: pd.Series, start: pd.Series) -> pd.Series:
@@ -101,9 +100,10 @@ def encode(docs: DataFrame, path: str, chunk_chars: int = CHUNK_CHARS, overlap_c
             sorted(((x["start"], np.asarray(x["at"])) for x in c), key=lambda x: x[0]), n)]
         return pd.Series([cut(c, n) for c, n in zip(chunks, length)], dtype=object)
 
-    docs = docs.drop("ids")
+    added = "ids array<int>, decoded binary"
+    docs = docs.drop("ids", "decoded")
     is_long = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
-    short = docs.where(~is_long).withColumn("ids", ids_of("text"))
+    short = add_computed(docs.where(~is_long), "text", added, tokens)
     # Equal texts have equal ids, so the text itself is the key of its chunks.
     texts = docs.where(is_long).select("text", F.length("text").cast("long").alias("length"),
                                        F.sha2("text", 256).alias("key")).dropDuplicates(["key"])
@@ -115,33 +115,30 @@ def encode(docs: DataFrame, path: str, chunk_chars: int = CHUNK_CHARS, overlap_c
               .select("key", "length", F.struct("start", boundaries_of("part", "start").alias("at")).alias("chunk")))
     pieces = (chunks.groupBy("key", "length").agg(F.collect_list("chunk").alias("chunks"))
               .select("key", F.explode(pieces_of("chunks", "length")).alias("piece")))
-    encoded = (texts.select("key", "text").join(pieces, "key")
-               .select("key", "piece.start", F.substring("text", (F.col("piece.start") + 1).cast("int"),
-                                                         (F.col("piece.stop") - F.col("piece.start")).cast("int")).alias("part"))
-               .repartition("key", "start")
-               .select("key", F.struct("start", ids_of("part").alias("ids")).alias("part")))
-    whole = encoded.groupBy("key").agg(F.flatten(F.transform(F.sort_array(F.collect_list("part")), lambda p: p["ids"]))
-                                       .alias("__ids"))
+    parts = (texts.select("key", "text").join(pieces, "key")
+             .select("key", "piece.start", F.substring("text", (F.col("piece.start") + 1).cast("int"),
+                                                       (F.col("piece.stop") - F.col("piece.start")).cast("int")).alias("part"))
+             .repartition("key", "start"))
+    whole = (add_computed(parts, "part", added, tokens).groupBy("key")
+             .agg(F.sort_array(F.collect_list(F.struct("start", "ids", "decoded"))).alias("parts"))
+             .select("key", F.flatten("parts.ids").alias("__ids"), F.aggregate(
+                 "parts", F.lit(b""), lambda done, p: F.concat(done, p["decoded"])).alias("__decoded")))
     long = (docs.where(is_long).withColumn("__key", F.sha2("text", 256))
             .join(whole.withColumnRenamed("key", "__found"), F.col("__key") == F.col("__found"))
-            .select(*docs.columns, F.col("__ids").alias("ids")))
+            .select(*docs.columns, F.col("__ids").alias("ids"), F.col("__decoded").alias("decoded")))
     return short.unionByName(long)
 
 
 def decode(encoded: DataFrame, path: str) -> DataFrame:
     """Add ``decoded``, the bytes that ``ids`` stand for; joining bytes first keeps split characters whole."""
-    @F.pandas_udf("binary")
-    def bytes_of(ids: pd.Series) -> pd.Series:
-        enc = encoding(path)
-        return pd.Series([None if i is None else enc.decode_bytes(i.tolist()) for i in ids], dtype=object)
-
-    return encoded.drop("decoded").withColumn("decoded", bytes_of("ids"))
+    return add_computed(encoded, "ids", "decoded binary", lambda ids: [
+        [None if i is None else encoding(path).decode_bytes(i) for i in ids]])
 
 
 def token_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digest of the ids of every document, and digest of the decoded bytes."""
     path = ranks_path()
-    docs = decode(encode(documents(spark, tables_dir).select("doc_id", "text"), path), path)
+    docs = encode(documents(spark, tables_dir).select("doc_id", "text"), path)
     return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -151,4 +148,4 @@ def with_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """``docs`` with their token ids, and in ``restored`` whether these decode to exactly the text."""
     path = ranks_path()
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decode(encode(docs, path), path).withColumn("restored", same).drop("decoded")
+    return encode(docs, path).withColumn("restored", same).drop("decoded")

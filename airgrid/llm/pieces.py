@@ -18,25 +18,44 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
-from itertools import chain
+from array import array
+from collections.abc import Callable
+from functools import lru_cache, partial
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgrid.llm.common import documents
+from airgrid.llm.common import add_computed, documents
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-CACHED_WORDS = 1 << 18
-CACHED_PAIRS = 1 << 20
+REMEMBERED_WORDS = 1 << 18
+REMEMBERED_PAIRS = 1 << 12  # for each piece
 LONG_WORD = 64  # characters; longer words are encoded alike but not remembered
 
 
+class Memory(dict):
+    """Results of a function of one text, forgotten whenever there are ``limit`` of them."""
+
+    __slots__ = ("compute", "limit")
+
+    def __init__(self, compute: Callable, limit: int):
+        super().__init__()
+        self.compute, self.limit = compute, limit
+
+    def __missing__(self, text: str):
+        found = self.compute(text)
+        if len(self) >= self.limit:
+            self.clear()
+        if len(text) <= LONG_WORD:
+            self[text] = found
+        return found
+
+
 class PieceEncoder:
     """Encodes with the vocabulary and the merge scores of a BPE model with byte pieces."""
 
@@ -52,12 +71,11 @@ class PieceEncoder:
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
             if len(piece) > 1:
-                self.automaton.add_word(piece, (piece, len(piece)))
+                self.automaton.add_word(piece, (piece, len(piece), Memory(partial(self.fits, piece), REMEMBERED_PAIRS)))
         self.automaton.make_automaton()
         within_words = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
         self.word = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+" if within_words else "(?s).+")
-        self.fits = lru_cache(CACHED_PAIRS)(self.fits)
-        self.remembered = lru_cache(CACHED_WORDS)(self.encode_word)
+        self.words = Memory(self.encode_word, REMEMBERED_WORDS)
 
     def merge(self, text: str) -> list[str]:
         """Merge characters by the best score, leftmost first, as long as a pair makes a piece."""
@@ -69,20 +87,21 @@ class PieceEncoder:
             i = min(found)[1]
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
-    def fits(self, before: str, token: str) -> bool:
+    def fits(self, token: str, before: str) -> bool:
         """Whether ``token`` can follow ``before``, or begin a text if that is empty."""
         return self.merge(before + token) == ([before, token] if before else [token])
 
     def last_tokens(self, word: str) -> list[str]:
         """The last token of every prefix of ``word``, by the length of the prefix."""
         last = ["", *word]  # where no longer piece fits, the character itself
-        settled, fits = -1, self.fits
-        for end, (piece, length) in self.automaton.iter(word):
-            if end != settled and fits(last[end + 1 - length], piece):
+        settled = -1
+        for end, (piece, length, follows) in self.automaton.iter(word):
+            if end != settled and follows[last[end + 1 - length]]:
                 last[end + 1], settled = piece, end
         return last
 
-    def encode_word(self, word: str) -> tuple[int, ...]:
+    def encode_word(self, word: str) -> bytes:
+        """The ids as 32-bit numbers."""
         last, at, out = self.last_tokens(word), len(word), []
         while at:
             token = last[at]
@@ -91,12 +110,11 @@ class PieceEncoder:
             else:
                 out += [self.bytes[b] for b in reversed(token.encode())]
             at -= len(token)
-        return tuple(out[::-1])
+        return array("i", out[::-1]).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
-        words = (m[0] for m in self.word.finditer(self.model.normalize(text or "")))
-        ids = (self.remembered(w) if len(w) <= LONG_WORD else self.encode_word(w) for w in words)
-        return np.fromiter(chain.from_iterable(ids), dtype=np.int32)
+        words = map(itemgetter(0), self.word.finditer(self.model.normalize(text or "")))
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), dtype=np.int32)
 
 
 @lru_cache(maxsize=2)
@@ -110,27 +128,24 @@ def model_path(folder: str | None = None) -> str:
 
 
 def encode(docs: DataFrame, path: str) -> DataFrame:
-    """Add ``ids``, the piece ids of the whole ``text``, replacing a column of that name."""
-    @F.pandas_udf("array<int>")
-    def ids_of(text: pd.Series) -> pd.Series:
-        return pd.Series([encoder(path).encode(t) for t in text], dtype=object)
+    """Add ``ids``, the piece ids of the whole ``text``, and ``decoded``, the text that they stand for."""
+    def tokens(texts: list[str | None]) -> list[list]:
+        ids = [encoder(path).encode(t) for t in texts]
+        return [ids, [encoder(path).model.decode(i.tolist()) for i in ids]]
 
-    return docs.withColumn("ids", ids_of("text"))
+    return add_computed(docs, "text", "ids array<int>, decoded string", tokens)
 
 
 def decode(encoded: DataFrame, path: str) -> DataFrame:
-    """Add ``decoded``, the text that ``ids`` stand for, replacing a column of that name."""
-    @F.pandas_udf("string")
-    def text_of(ids: pd.Series) -> pd.Series:
-        return pd.Series([None if i is None else encoder(path).model.decode(i.tolist()) for i in ids], dtype=object)
-
-    return encoded.withColumn("decoded", text_of("ids"))
+    """Add ``decoded``, the text that ``ids`` stand for, null for null."""
+    return add_computed(encoded, "ids", "decoded string", lambda ids: [
+        [None if i is None else encoder(path).model.decode(i) for i in ids]])
 
 
 def piece_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digest of the piece ids of every document, and digest of the decoded text."""
     path = model_path()
-    docs = decode(encode(documents(spark, tables_dir).select("doc_id", "text"), path), path)
+    docs = encode(documents(spark, tables_dir).select("doc_id", "text"), path)
     return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))

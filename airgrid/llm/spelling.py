@@ -93,11 +93,14 @@ def near_words(words: DataFrame) -> DataFrame:
 
     index = words.select("word", "n", F.length("word").alias("length"), F.explode(keys("word")).alias("gram"))
     # Each pair is met once: among words of one length in their order, else by the shorter word.
+    # One edit leaves the first or the second half of the shorter word whole, which is cheap to test.
     probe = index.select("gram", F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("length").alias("own"),
                          F.explode(F.array("length", F.col("length") + 1)).alias("length"))
+    half, rest = F.expr("own div 2"), F.expr("own - own div 2")
+    same_half = (F.left("word", half) == F.left("near", half)) | (F.right("word", rest) == F.right("near", rest))
     pairs = (index.join(probe, ["gram", "length"])
              .where(((F.col("own") < F.col("length")) | (F.col("near") < F.col("word")))
-                    & (F.levenshtein("word", "near", 1) == 1))
+                    & same_half & (F.levenshtein("word", "near", 1) == 1))
              .select("word", "n", "near", "near_n").distinct())
     both = F.array(F.struct("word", "n", "near", "near_n"),
                    F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))
