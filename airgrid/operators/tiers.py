@@ -12,10 +12,9 @@ The tier choice is one plan, not a loop with driver round trips:
    semi-join them to the occupied list;
 3. keep each ZIP's largest precision.
 
-The exposure rows then pool the sensor groups once per prefix and month before
-they meet the ZIPs, so a prefix shared by many ZIPs is aggregated once.  The
-ZIP-side tables are bounded by the gazetteer, so Spark broadcasts them by its
-size check; the sensor side is only ever shuffled after a partial aggregate.
+The exposure rows then pool the sensor groups once per prefix and month, and once
+per distinct set of prefixes where ZIPs have several centroids.  Only the finished
+rows are handed to the ZIPs, so nothing is aggregated after that fan-out.
 """
 
 from __future__ import annotations
@@ -85,30 +84,28 @@ def _pool_by_prefix(groups: DataFrame, needed: DataFrame, tiers) -> DataFrame:
                     .agg(F.sum("sum").alias("sum"), F.sum("counts").alias("counts")))
 
 
-def spread_zips(zip_side: DataFrame) -> DataFrame:
-    """Hash-partition the ZIP side of the exposure join by ZIP and tier over the shuffle partitions.
+def _pool_for_zips(zip_prefix: DataFrame, groups: DataFrame, tiers, toxins: DataFrame | None = None) -> DataFrame:
+    """Exposure rows of ZIPs from their prefixes (zip, precision, distance, prefix).
 
-    The join fans out: each ZIP meets every pooled month row of its prefix, so
-    its output is far larger than either input.  The ZIP side is small, and
-    adaptive execution would otherwise coalesce it into a few partitions and run
-    the whole fan-out in a few tasks.  A fixed partition count keeps it spread
-    over the cluster.  ZIP and tier label are both keys of the following
-    aggregate, so it runs without another shuffle when the pooled side is
-    broadcast; the pair also differs from the ZIP-only partitioning the input
-    already has, so the optimizer does not drop the step as redundant.
+    ``toxins`` (zip, precision, toxin) restricts each ZIP to some toxins per tier.
+    The last join fans out: each ZIP meets every month row of its prefixes.  The ZIP
+    side is small, and adaptive execution would put the whole fan-out into a few
+    tasks, so it gets a fixed number of partitions.
     """
-    n = int(zip_side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return zip_side.repartition(n, "zip", "distance")
-
-
-def _pool_for_zips(zip_prefix: DataFrame, groups: DataFrame, tiers) -> DataFrame:
     needed = zip_prefix.select("precision", "prefix").distinct()
     pooled = _pool_by_prefix(groups, needed, tiers)
-    joined = spread_zips(zip_prefix).join(pooled, ["precision", "prefix"])
-    return (joined.groupBy("zip", *GROUP_KEYS, "distance")
-                  .agg(F.sum("sum").alias("sum"), F.sum("counts").cast("long").alias("counts"))
-                  .withColumn("average", weighted_mean(F.col("sum"), F.col("counts")))
-                  .select(*EXPOSURE_COLUMNS))
+    # A prefix is listed once for every centroid that has it, since each contributes.
+    zips = zip_prefix.groupBy("zip", "precision", "distance").agg(F.sort_array(F.collect_list("prefix")).alias("prefixes"))
+    sets = zips.select("precision", "prefixes").distinct().withColumn("prefix", F.explode("prefixes"))
+    rows = (sets.join(pooled, ["precision", "prefix"])
+            .groupBy("precision", "prefixes", *GROUP_KEYS)
+            .agg(F.sum("sum").alias("sum"), F.sum("counts").cast("long").alias("counts"))
+            .withColumn("average", weighted_mean(F.col("sum"), F.col("counts"))))
+    keys = ["precision", "prefixes"]
+    if toxins is not None:
+        zips, keys = zips.join(toxins, ["zip", "precision"]), [*keys, "toxin"]
+    n = int(zip_prefix.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return zips.repartition(n, *keys).join(rows, keys).select(*EXPOSURE_COLUMNS)
 
 
 def build_exposure(zip_cells: DataFrame, sums: DataFrame, tiers=DEFAULT_TIERS) -> DataFrame:
@@ -127,6 +124,26 @@ def build_exposure(zip_cells: DataFrame, sums: DataFrame, tiers=DEFAULT_TIERS) -
     return _pool_for_zips(zip_prefix, groups, tiers)
 
 
+def hidden_toxins(zip_cells: DataFrame, sums: DataFrame, tiers=DEFAULT_TIERS) -> DataFrame:
+    """Exposure rows for toxins that a ZIP's own tier never measured, from the finest tier that did.
+
+    A ZIP is served from its finest tier with any data, which hides toxins that only
+    farther sensors measure.  ZIPs without a tier of their own get no rows.
+    """
+    groups = occupied_groups(sums).where(F.col("toxin").isNotNull())
+    located = zip_cells.where(F.col("zipgeohash").isNotNull()).select("zip", "zipgeohash")
+    prefixes = _explode_prefixes(located, "zipgeohash", tiers)
+    measured = _explode_prefixes(groups.select("cell", "toxin").distinct(), "cell", tiers).select(
+        "precision", "prefix", "toxin").distinct()
+    finest = (prefixes.select("zip", "precision", "prefix").distinct().join(measured, ["precision", "prefix"])
+              .groupBy("zip", "toxin").agg(F.max("precision").alias("precision")))
+    own = zip_match_tiers(zip_cells, occupied_groups(sums), tiers).select("zip", F.col("precision").alias("own"))
+    hidden = finest.join(own, "zip").where("precision < own").select("zip", "precision", "toxin")
+    used = (prefixes.join(hidden.select("zip", "precision").distinct(), ["zip", "precision"], "left_semi")
+            .select("zip", "precision", tier_label(F.col("precision"), tiers).alias("distance"), "prefix"))
+    return _pool_for_zips(used, groups, tiers, hidden)
+
+
 def pooled_means_at_precision(zip_cells: DataFrame, sums: DataFrame, precision: int,
                               tiers=DEFAULT_TIERS) -> DataFrame:
     """Exposure rows with every ZIP pooled at one prefix length, without tier fallback."""

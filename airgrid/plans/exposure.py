@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgrid.functions.parsing import glob_to_regex, month_key
+from airgrid.functions.parsing import month_key
 from airgrid.operators import aggregates, gazetteer, tiers
 from airgrid.plans import readings as reading_jobs
 from airgrid.plans.sql_common import (
@@ -94,12 +94,8 @@ def zip_centroid_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gazetteer.centroid_conflicts(centroids(spark, tables_dir))
 
 
-def _sums(spark: SparkSession, tables_dir: str, source_regex: str | None = None) -> DataFrame:
-    keep = ("source_file",) if source_regex else ()
-    t = reading_jobs.typed(spark, tables_dir, keep=keep)
-    if source_regex:
-        t = t.where(F.col("source_file").rlike(source_regex)).drop("source_file")
-    return cut_lineage(aggregates.sensor_month_sums(t))
+def _sums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cut_lineage(aggregates.sensor_month_sums(reading_jobs.typed(spark, tables_dir)))
 
 
 def build_exposure_table(spark: SparkSession, tables_dir: str,
@@ -112,38 +108,36 @@ def build_exposure_table(spark: SparkSession, tables_dir: str,
 BUILD_EXPOSURE_TABLE_SQL = BUILD_EXPOSURE_SQL
 
 
+def build_hidden_toxin_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exposure rows that complete the exposure table with toxins measured only farther away."""
+    cells, sums = _groups_and_cells(spark, tables_dir)
+    return tiers.hidden_toxins(cells, sums)
+
+
+BUILD_HIDDEN_TOXIN_EXPOSURE_SQL = f"""
+WITH g AS (SELECT * FROM ({SENSOR_MONTH_SUMS_SQL}) s WHERE sum IS NOT NULL AND cell IS NOT NULL),
+z AS (SELECT * FROM ({ZIP_CELLS_SQL}) c WHERE zipgeohash IS NOT NULL),
+shown AS (SELECT DISTINCT zip, toxin FROM ({BUILD_EXPOSURE_SQL}) e),
+q AS (
+  SELECT zip, toxin, max(p) AS precision
+  FROM z, (SELECT DISTINCT cell, toxin FROM g) o, (VALUES (5), (4), (3)) t(p)
+  WHERE substr(cell, 1, p) = substr(zipgeohash, 1, p) AND zip IN (SELECT zip FROM shown)
+    AND (zip, toxin) NOT IN (SELECT (zip, toxin) FROM shown)
+  GROUP BY zip, toxin)
+SELECT z.zip, g.year, g.month, g.dayornight, g.toxin, sum(g.sum) / sum(g.counts) AS average, g.unit,
+       CAST(sum(g.counts) AS BIGINT) AS counts, {TIER_LABEL_SQL} AS distance
+FROM z JOIN q ON z.zip = q.zip
+JOIN g ON g.toxin = q.toxin AND substr(g.cell, 1, q.precision) = substr(z.zipgeohash, 1, q.precision)
+GROUP BY z.zip, g.year, g.month, g.dayornight, g.toxin, g.unit, q.precision
+"""
+
+
 def build_exposure_for_zips(spark: SparkSession, tables_dir: str, zips: DataFrame) -> DataFrame:
     """The rows that the exposure table has for ``zips`` (zip), without building the others."""
     cells = zip_geohash_cells(spark, tables_dir).join(zips, "zip", "left_semi")
     return tiers.build_exposure(cells, _sums(spark, tables_dir))
 
 
-def build_exposure_for_glob(spark: SparkSession, tables_dir: str,
-                            pattern: str = DEFAULT_PATTERN,
-                            tier_list=tiers.DEFAULT_TIERS) -> DataFrame:
-    """The exposure table from only the readings whose source file matches a glob.
-
-    Tiers are chosen from the matching rows alone.
-    """
-    return tiers.build_exposure(zip_geohash_cells(spark, tables_dir),
-                                _sums(spark, tables_dir, glob_to_regex(pattern)), tier_list)
-
-
-def exposure_runs(spark: SparkSession, tables_dir: str,
-                  patterns=DEFAULT_RUN_PATTERNS, tier_list=tiers.DEFAULT_TIERS) -> DataFrame:
-    """One exposure run per glob, numbered from 1, stacked into one table.
-
-    All runs share one scan of the readings and one pass over the gazetteer;
-    each keeps its own tier choice.
-    """
-    out = None
-    for run, pattern in enumerate(patterns, start=1):
-        part = build_exposure_for_glob(spark, tables_dir, pattern, tier_list).select(
-            F.lit(run).alias("run"), *tiers.EXPOSURE_COLUMNS)
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 def pooled_means_at_precision(spark: SparkSession, tables_dir: str, p: int = 5) -> DataFrame:
     """Exposure rows with every ZIP pooled at prefix length ``p``, without tier fallback."""
     return tiers.pooled_means_at_precision(zip_geohash_cells(spark, tables_dir),

@@ -11,9 +11,12 @@ swap values.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from airgrid.sources.tables import require_columns
 
@@ -46,6 +49,8 @@ RAW_READING_TYPES = {
     "source_file": "string",
 }
 
+HEADER_READERS = 16  # files whose header is read at the same time
+
 # Columns the exposure jobs need from every reading file.
 CORE_READING_COLUMNS = [
     "state_code", "county_code", "site_num", "parameter_code", "poc",
@@ -59,30 +64,58 @@ def normalise_header(name: str) -> str:
     return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
 
 
-def read_reading_csv(spark: SparkSession, path: str,
-                     columns: dict[str, str] | list[str] | None = None) -> DataFrame:
-    """Read headered CSV reading files matching ``path`` (a file, folder or glob).
+def file_layouts(spark: SparkSession, path: str | list[str], fmt: str, options: dict) -> dict[tuple[str, ...], list[str]]:
+    """The files below ``path`` grouped by their column names, in file order.
+
+    Only headers or footers are read, several files at a time.
+    """
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    files = [r["path"] for r in found.select("path").collect()]
+    columns = lambda file: tuple(spark.read.format(fmt).options(**options).load(file).columns)
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPool(HEADER_READERS) as pool:
+        for file, names in zip(files, pool.map(columns, files)):
+            layouts.setdefault(names, []).append(file)
+    return layouts
+
+
+def read_reading_files(spark: SparkSession, path: str | list[str], fmt: str = "csv",
+                       columns: dict[str, str] | None = None, **options) -> DataFrame:
+    """Read reading files whose headers may differ in spelling and order.
 
-    ``enforceSchema`` is off, so Spark checks the header of every file against
-    the first one and raises if any file names or orders its columns
-    differently.  ``source_file`` is the path of the file each row came from,
-    unless the files carry that column themselves.
+    Files with the same header are scanned together, and all scans are united by
+    column name, so a value can't end up in another column.  ``source_file`` is the
+    path of the file each row came from, unless the files carry that column
+    themselves.  Raises ``ValueError`` naming the columns that a file lacks.
+    ``options`` go to Spark's reader, such as ``multiLine`` for line breaks in values.
     """
-    raw = spark.read.options(header=True, enforceSchema=False, mode="PERMISSIVE").csv(path)
-    renamed = raw.toDF(*[normalise_header(c) for c in raw.columns])
-    if "source_file" not in renamed.columns:
-        renamed = renamed.withColumn("source_file", F.col("_metadata.file_path"))
-    wanted = columns if columns is not None else {
-        c: RAW_READING_TYPES[c] for c in CORE_READING_COLUMNS
-    }
-    return require_columns(renamed, wanted)
+    wanted = columns or {c: RAW_READING_TYPES[c] for c in CORE_READING_COLUMNS}
+    if fmt == "csv":
+        # With a null value that no file holds, a missing value is null and quoted empty text stays empty.
+        options = {"header": True, "escape": '"', "nullValue": "\0", **options}
+    parts = []
+    for header, files in file_layouts(spark, path, fmt, options).items():
+        names = [normalise_header(c) for c in header]
+        reader = spark.read.format(fmt).options(**options)
+        if fmt == "csv":
+            reader = reader.schema(StructType([StructField(c, StringType()) for c in names]))
+        rows = reader.load(files).toDF(*names)
+        if "source_file" not in names:
+            rows = rows.withColumn("source_file", F.col("_metadata.file_path"))
+        try:
+            parts.append(require_columns(rows, wanted))
+        except ValueError as e:
+            raise ValueError(f"{files[0]}: {e}") from e
+    if not parts:
+        raise ValueError(f"no files in {path}")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_readings(spark: SparkSession, path: str, fmt: str = "parquet",
                   columns: dict[str, str] | list[str] | None = None) -> DataFrame:
     """Read reading files in ``fmt`` (``parquet`` or ``csv``) and select columns by name."""
     if fmt == "csv":
-        return read_reading_csv(spark, path, columns)
+        return read_reading_files(spark, path, fmt, columns)
     df = spark.read.format(fmt).load(path)
     if columns is None:
         return df
