@@ -6,8 +6,10 @@ is selective.  The dictionary lists the grams that need this.  Whether a gram is
 extended depends on its own characters alone, so an edit changes only the grams
 that cover it.  For each word it is therefore known how many of its grams survive
 any single edit.  If k of its n grams always do, any word one edit away has one of
-the n - k + 1 rarest of them in common, and these are all that is indexed.  The
-lists of the index are merged per word length, and every pair found is verified.
+the n - k + 1 rarest of them in common, and these are all that is indexed.  One edit
+also leaves the first or the second half of the shorter word whole.  The list of a
+gram is therefore divided by length and half, so that a frequent ending doesn't
+bring all its words together.  The lists are merged, and every pair found is verified.
 
 Words shorter than the longest gram and a character may share no gram, so they
 are not accepted.  Null texts hold no words, and an empty table gives no rows.
@@ -18,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrid.llm.common import ascii_lower, documents, stored
@@ -91,16 +93,22 @@ def near_words(words: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.map(lambda word: key_grams(word, frequent.value))
 
-    index = words.select("word", "n", F.length("word").alias("length"), F.explode(keys("word")).alias("gram"))
-    # Each pair is met once: among words of one length in their order, else by the shorter word.
-    # One edit leaves the first or the second half of the shorter word whole, which is cheap to test.
-    probe = index.select("gram", F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("length").alias("own"),
-                         F.explode(F.array("length", F.col("length") + 1)).alias("length"))
-    half, rest = F.expr("own div 2"), F.expr("own - own div 2")
-    same_half = (F.left("word", half) == F.left("near", half)) | (F.right("word", rest) == F.right("near", rest))
-    pairs = (index.join(probe, ["gram", "length"])
-             .where(((F.col("own") < F.col("length")) | (F.col("near") < F.col("word")))
-                    & same_half & (F.levenshtein("word", "near", 1) == 1))
+    grams = stored(words.select("word", "n", keys("word").alias("grams")), "word_grams")
+
+    def lists(sizes: Column) -> DataFrame:
+        """A row per gram and half of a word, for pairs whose shorter word has one of ``sizes`` characters."""
+        half = F.expr("size div 2")
+        halves = F.array(F.xxhash64("size", F.lit("first"), F.left("word", half)),
+                         F.xxhash64("size", F.lit("last"), F.right("word", F.col("size") - half)))
+        return (grams.withColumn("size", F.explode(sizes)).select("word", "n", "grams", F.explode(halves).alias("half"))
+                .select("word", "n", "half", F.explode("grams").alias("gram"))
+                .select("word", "n", F.xxhash64("gram", "half").alias("list")))
+
+    shorter = lists(F.array(F.length("word"))).withColumnsRenamed({"word": "near", "n": "near_n"})
+    longer = lists(F.array(F.length("word"), F.length("word") - 1))
+    pairs = (longer.join(shorter, "list")
+             .where(((F.length("near") < F.length("word")) | (F.col("near") < F.col("word")))
+                    & (F.levenshtein("word", "near", 1) == 1))
              .select("word", "n", "near", "near_n").distinct())
     both = F.array(F.struct("word", "n", "near", "near_n"),
                    F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))
