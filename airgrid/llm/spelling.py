@@ -4,12 +4,12 @@ Words that differ by one edit share most of their grams.  The grams have variabl
 length: a gram that very many words hold is extended by the next character until it
 is selective.  The dictionary lists the grams that need this.  Whether a gram is
 extended depends on its own characters alone, so an edit changes only the grams
-that cover it.  For each word it is therefore known how many of its grams survive
-any single edit.  If k of its n grams always do, any word one edit away has one of
-the n - k + 1 rarest of them in common, and these are all that is indexed.  One edit
-also leaves the first or the second half of the shorter word whole.  The list of a
-gram is therefore divided by length and half, so that a frequent ending doesn't
-bring all its words together.  The lists are merged, and every pair found is verified.
+that cover it.  If no edit changes more than k grams of a word, any word one edit away
+has one of its k + 1 rarest grams in common, and these are all that is indexed.  One
+edit also leaves the first or the second half of the shorter word whole.  A list
+therefore holds the words of one length that share a half and a gram reaching beyond
+it, so that a frequent ending doesn't bring all its words together.  The lists are
+merged, and every pair found is verified.
 
 Words shorter than the longest gram and a character may share no gram, so they
 are not accepted.  Null texts hold no words, and an empty table gives no rows.
@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrid.llm.common import ascii_lower, documents, stored
@@ -32,7 +32,7 @@ SHORTEST, LONGEST = 3, 6
 # A gram is frequent if more words hold it than this number and this share of all.  The
 # share bounds the dictionary: a word of 20 characters holds some 80 grams, so at
 # most 80 x 50,000 grams are frequent, however many words there are.
-FREQUENT_WORDS = 100
+FREQUENT_WORDS = 1000
 FREQUENT_SHARE = 1 / 50_000
 # A variant belongs to a near word that is at least this many times as frequent.
 DOMINANCE = 10
@@ -64,24 +64,33 @@ def frequent_grams(words: DataFrame) -> dict[str, int]:
     return {r["gram"]: r["count"] for r in counts.where(F.col("count") > least).collect()}
 
 
-def grams_of(word: str, frequent: dict[str, int]) -> dict[str, list[tuple[int, int]]]:
-    """The grams of a word with the places they cover, one from each character on."""
-    text, found = f"^{word}$", {}
+def list_keys(word: str, size: int, frequent: dict[str, int]) -> list[str]:
+    """Names of the lists in which ``word`` meets the words one edit away, if the shorter word has ``size`` characters.
+
+    One edit leaves the first or the second half of the shorter word whole.  Grams inside
+    that half say nothing new, so each half is joined by the rarest grams that reach beyond it.
+    An edit changes at most the grams that cover its place, so one more is enough.  Where
+    an edit may change them all, the half alone names a list too.
+    """
+    text, spans = f"^{word}$", []
     for start in range(len(text) - SHORTEST + 1):
         end = start + SHORTEST
         while text[start:end] in frequent and end < min(start + LONGEST, len(text)):
             end += 1
-        found.setdefault(text[start:end], []).append((start, end))
-    return found
-
-
-def key_grams(word: str, frequent: dict[str, int]) -> list[str]:
-    """The rarest grams, one of which every word one edit away has too."""
-    found = grams_of(word, frequent)
-    survive = min(sum(any(not start <= edit < end for start, end in places) for places in found.values())
-                  for edit in range(1, len(word) + 1))
-    rarest = sorted(found, key=lambda gram: (frequent.get(gram, 0), gram))
-    return rarest[:len(found) - survive + 1]
+        spans.append((start, end))
+    first, last = size // 2 + 1, len(text) - 1 - (size - size // 2)
+    keys = []
+    for half, beyond, places in ((text[:first], [s for s in spans if s[1] > first], slice(first, None)),
+                                 (text[last:], [s for s in spans if s[0] < last], slice(last))):
+        covering = [0] * len(text)
+        for start, end in beyond:
+            for place in range(start, end):
+                covering[place] += 1
+        changed = max(covering[places])
+        grams = {text[start:end] for start, end in beyond}
+        rarest = sorted(grams, key=lambda gram: (frequent.get(gram, 0), gram))[:changed + 1]
+        keys += [f"{size} {half} {gram}" for gram in (rarest if changed < len(grams) else ["", *rarest])]
+    return keys
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -89,24 +98,17 @@ def near_words(words: DataFrame) -> DataFrame:
     frequent = words.sparkSession.sparkContext.broadcast(frequent_grams(words))
 
     @F.pandas_udf("array<string>")
-    def keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield batch.map(lambda word: key_grams(word, frequent.value))
-
-    grams = stored(words.select("word", "n", keys("word").alias("grams")), "word_grams")
-
-    def lists(sizes: Column) -> DataFrame:
-        """A row per gram and half of a word, for pairs whose shorter word has one of ``sizes`` characters."""
-        half = F.expr("size div 2")
-        halves = F.array(F.xxhash64("size", F.lit("first"), F.left("word", half)),
-                         F.xxhash64("size", F.lit("last"), F.right("word", F.col("size") - half)))
-        return (grams.withColumn("size", F.explode(sizes)).select("word", "n", "grams", F.explode(halves).alias("half"))
-                .select("word", "n", "half", F.explode("grams").alias("gram"))
-                .select("word", "n", F.xxhash64("gram", "half").alias("list")))
-
-    shorter = lists(F.array(F.length("word"))).withColumnsRenamed({"word": "near", "n": "near_n"})
-    longer = lists(F.array(F.length("word"), F.length("word") - 1))
-    pairs = (longer.join(shorter, "list")
+    def keys(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for batch, sizes in batches:
+            yield pd.Series([list_keys(word, size, frequent.value) for word, size in zip(batch, sizes)], dtype=object)
+
+    sizes = F.explode(F.array(F.length("word"), F.length("word") - 1))
+    lists = stored(words.select("word", "n", sizes.alias("size")).withColumn("keys", keys("word", "size"))
+                   .select("word", "n", "size", F.explode("keys").alias("key"))
+                   .select("word", "n", "size", F.xxhash64("key").alias("list")), "word_lists")
+    shorter = (lists.where(F.col("size") == F.length("word")).drop("size")
+               .withColumnsRenamed({"word": "near", "n": "near_n"}))
+    pairs = (lists.drop("size").join(shorter, "list")
              .where(((F.length("near") < F.length("word")) | (F.col("near") < F.col("word")))
                     & (F.levenshtein("word", "near", 1) == 1))
              .select("word", "n", "near", "near_n").distinct())
