@@ -49,15 +49,20 @@ def sample_by(docs: DataFrame, label: str, n: int) -> DataFrame:
 
 def learn_dictionaries(docs: DataFrame, sample_docs: int = SAMPLE_DOCS,
                        size: int = DICTIONARY_BYTES) -> dict[str, bytes]:
-    """A dictionary of at most ``size`` bytes per language, from ``sample_docs`` documents each."""
+    """A dictionary of at most ``size`` bytes per language, from ``sample_docs`` documents each.
+
+    Every document gives an equal share of bytes, from a place that its text decides.
+    """
     chosen = stored(sample_by(docs, "lang", sample_docs), "language_sample")
-    # Every document gives an equal share, so no task or dictionary holds more than its bound.
-    share = F.substring("text", 1, size // sample_docs)
-    rows = docs.join(chosen, ["doc_id", "lang"]).where("text is not null").select("lang", share.alias("text"))
-    parts: dict[str, list[str]] = {}
-    for row in rows.orderBy("lang", F.xxhash64("text")).collect():
-        parts.setdefault(row["lang"], []).append(row["text"])
-    return {lang: "\n".join(texts).encode()[-size:] for lang, texts in parts.items()}
+    share = size // sample_docs - 1  # and a line feed
+    data = F.encode("text", "UTF-8")
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.octet_length("text") - share, F.lit(0)) + 1).cast("int") + 1
+    rows = (docs.join(chosen, ["doc_id", "lang"]).where("text is not null")
+            .select("lang", F.substring(data, start, F.lit(share)).alias("data")))
+    parts: dict[str, list[bytes]] = {}
+    for row in rows.orderBy("lang", F.xxhash64("data")).collect():
+        parts.setdefault(row["lang"], []).append(bytes(row["data"]))
+    return {lang: b"\n".join(shares) for lang, shares in parts.items()}
 
 
 class Classifier:

@@ -61,6 +61,7 @@ OTHER = ["You need a driving license.", "A license is required for this software
          "The law gives equal rights to all.", "The copyright office is closed."]
 ORDINARY, UNKNOWN = "ordinary", "unknown"
 SAMPLE_LINES = 2000
+LINE_LENGTH = 1000
 COPIES = 40
 SPARSITY = 1e-3
 MIN_OVERLAP = 0.7
@@ -118,11 +119,17 @@ def train(ordinary: list[str], seed: int = 0) -> tuple[list[tuple[str, str, floa
 
 
 def learn(docs: DataFrame, sample_lines: int = SAMPLE_LINES) -> tuple[list[tuple[str, str, float]], list[str], float]:
-    """Train against up to ``sample_lines`` lines of the corpus that do not speak of licences or rights."""
+    """Train against up to ``sample_lines`` lines of the corpus that do not speak of licences or rights.
+
+    The hashes of the lines are dealt into so many groups, and the least of each is
+    taken.  Of a longer line, the first LINE_LENGTH characters are learnt from.
+    """
     lines = (docs.select(F.explode(F.split("text", "\n")).alias("line"))
-             .where(~F.col("line").rlike("(?i)licen[sc]|copyright|spdx|permission|creative commons|reserved|©")))
-    chosen = lines.select(F.xxhash64("line").alias("hash"), F.substring("line", 1, 1000).alias("line"))
-    return train([r["line"] for r in chosen.orderBy("hash").limit(sample_lines).collect()])
+             .where(~F.col("line").rlike("(?i)licen[sc]|copyright|spdx|permission|creative commons|reserved|©"))
+             .select(F.xxhash64("line").alias("hash"), F.substring("line", 1, LINE_LENGTH).alias("line")))
+    least = lines.groupBy(F.pmod("hash", F.lit(sample_lines)).alias("group")).agg(F.min("hash").alias("hash"))
+    chosen = lines.join(F.broadcast(least), "hash").dropDuplicates(["hash"]).select("hash", "line")
+    return train([r["line"] for r in sorted(chosen.collect())])
 
 
 def find_licenses(docs: DataFrame, model: tuple[list[tuple[str, str, float]], list[str], float]) -> DataFrame:

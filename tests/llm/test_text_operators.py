@@ -294,3 +294,23 @@ def test_archives_may_be_split_otherwise_while_they_are_read(spark, tmp_path, mo
         assert warc.read_archives(spark, str(tmp_path / "out")).count() == 40
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_language_sample_takes_equal_shares_of_bytes(spark):
+    # Made up: a script of two bytes a character, one mark for each document.
+    docs = spark.createDataFrame([(i, chr(0x430 + i) * 500, "ru") for i in range(20)] + [(99, None, "ru")],
+                                 "doc_id long, text string, lang string")
+    found = langid.learn_dictionaries(docs, sample_docs=21, size=2100)["ru"]
+    assert len(found) <= 2100
+    shares = found.split(b"\n")
+    assert len(shares) == 20 and {len(s) for s in shares} == {99}
+
+
+def test_licence_training_takes_bounded_lines(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(licenses, "train", seen.extend)
+    text = "\n".join([f"line {i}" for i in range(300)] * 2 + ["All rights reserved."])
+    docs = spark.createDataFrame([(1, text), (2, text), (3, None)], "doc_id long, text string")
+    licenses.learn(docs, sample_lines=50)
+    assert 40 < len(seen) <= 50 and len(set(seen)) == len(seen) and "All rights reserved." not in seen
+    licenses.learn(docs.where("doc_id = 3"), sample_lines=50)
