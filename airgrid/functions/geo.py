@@ -48,6 +48,11 @@ def chord_for_km(km: float) -> float:
     return 2.0 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2.0)
 
 
+def km_for_chord(chord: Column) -> Column:
+    """Great-circle distance in km for a chord length on the unit sphere."""
+    return F.lit(2.0 * EARTH_RADIUS_KM) * F.asin(F.least(chord / 2, F.lit(1.0)))
+
+
 def is_finite(value: Column) -> Column:
     """True for a non-null value that is neither NaN nor infinite."""
     return (

@@ -15,7 +15,9 @@ the exact test to the few candidates each cell join yields:
 * ``nearest_points``: nearest by great-circle distance.  Points and centroids
   are placed on the unit sphere and bucketed by a multi-level 3-D grid; the
   finest level with an occupied neighbour cell bounds the nearest distance,
-  and every point within that bound is a candidate two levels up.
+  and every point within that bound is a candidate two levels up.  There the
+  bounding boxes of smaller cells are compared first, so that a centroid far
+  from all points meets only those of the boxes that may hold the nearest.
 * ``points_within_km``: all points within a fixed great-circle radius.
 * ``farthest_pairs``: the two farthest-apart positions of each group, by a
   branch-and-bound over a 3-D grid that halves per level; cell pairs that
@@ -25,10 +27,10 @@ the exact test to the few candidates each cell join yields:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airgrid.functions.geo import chord_for_km, grid_index, haversine_km, is_finite, unit_vector
+from airgrid.functions.geo import chord_for_km, grid_index, haversine_km, is_finite, km_for_chord, unit_vector
 from airgrid.operators.partitioning import spread
 from airgrid.session import cut_lineage
 
@@ -40,6 +42,11 @@ BOX_LEVELS = 20
 # (level 18 cells are wider than the sphere, so some level always has a point).
 SPHERE_BASE_SIDE = 1e-5
 SPHERE_LEVELS = 19
+# Bounding boxes are compared before points, first those this many levels below the
+# search cells, then those as many levels below the boxes that are left.
+BOX_DEPTH = 4
+# Far above the rounding of distances to boxes.
+_GAP_SLACK_KM = 1e-3
 
 
 def _finite_points(points: DataFrame, lat: str, lon: str) -> DataFrame:
@@ -180,13 +187,11 @@ def _neighbours(df: DataFrame) -> DataFrame:
               .drop("__o"))
 
 
-def nearest_points(centroids: DataFrame, points: DataFrame,
-                   lat: str = "latitude", lon: str = "longitude",
-                   plat: str = "sensor_lat", plon: str = "sensor_lon") -> DataFrame:
-    """The nearest point to each centroid by great-circle distance, with ``distance_km``.
-
-    Ties go to the smaller point latitude, then longitude.  ``centroids`` keeps
-    its other columns; every centroid gets a row when any point exists.
+def nearest_candidates(centroids: DataFrame, points: DataFrame,
+                       lat: str = "latitude", lon: str = "longitude",
+                       plat: str = "sensor_lat", plon: str = "sensor_lon",
+                       relative_error: float = 0.0, error_km: float = 0.0) -> DataFrame:
+    """The (centroid, point) pairs to compare for ``nearest_points``, a few for each centroid.
     """
     levels = F.sequence(F.lit(0), F.lit(SPHERE_LEVELS - 1))
     p = _with_unit(_finite_points(points, plat, plon).select(plat, plon).distinct(),
@@ -204,15 +209,52 @@ def nearest_points(centroids: DataFrame, points: DataFrame,
     search = _neighbours(spread(first).withColumn("level", F.col("k0") + 2)
                               .select(*ckeys, "level",
                                       *_cells3("__c", _sphere_side(F.col("level")))))
-    pl = (spread(p).withColumn("level", F.explode(F.sequence(F.lit(2), F.lit(SPHERE_LEVELS + 1))))
-           .select(plat, plon, "level", *_cells3("__p", _sphere_side(F.col("level")))))
-    pairs = search.join(pl, ["level", "gx", "gy", "gz"])
-    dist = haversine_km(F.col(lat), F.col(lon), F.col(plat), F.col(plon))
     keys = [x for x in ckeys if not x.startswith("__c")]
-    best = (pairs.groupBy(*keys)
+    placed = (spread(p).withColumn("level", F.explode(F.sequence(F.lit(2 - 2 * BOX_DEPTH), F.lit(SPHERE_LEVELS + 1))))
+              .select("*", *_cells3("__p", _sphere_side(F.col("level")))))
+    inner = [grid_index(F.col(f"__p{a}"), _sphere_side(F.col("level") - BOX_DEPTH)).alias(f"b{a}") for a in "xyz"]
+    boxes = (placed.where(F.col("level") >= 2 - BOX_DEPTH).select("*", *inner)
+             .groupBy("level", "gx", "gy", "gz", "bx", "by", "bz")
+             .agg(*[F.min(f"__p{a}").alias(f"lo{a}") for a in "xyz"],
+                  *[F.max(f"__p{a}").alias(f"hi{a}") for a in "xyz"],
+                  F.min(F.struct(F.col(plat).alias("a"), F.col(plon).alias("b"))).alias("member")))
+    gap2 = sum((F.pow(F.greatest(F.col(f"lo{a}") - F.col(f"__c{a}"), F.col(f"__c{a}") - F.col(f"hi{a}"),
+                                 F.lit(0.0)), F.lit(2.0)) for a in "xyz"), F.lit(0.0))
+
+    def inner_cells(cells: DataFrame) -> DataFrame:
+        """The smaller cells inside ``cells`` that may hold a point so near that the nearest member known is not good enough."""
+        near = (cells.join(boxes, ["level", "gx", "gy", "gz"])
+                .select(*ckeys, (F.col("level") - BOX_DEPTH).alias("level"), *[F.col(f"b{a}").alias(f"g{a}") for a in "xyz"],
+                        km_for_chord(F.sqrt(gap2)).alias("__gap"),
+                        haversine_km(F.col(lat), F.col(lon), F.col("member.a"), F.col("member.b")).alias("__member"))
+                .withColumn("__least", F.min("__member").over(Window.partitionBy(*keys))))
+        return near.where((F.col("__member") == F.col("__least"))
+                          | (F.col("__gap") * (1 + relative_error) + error_km <= F.col("__least") + _GAP_SLACK_KM)
+                          ).drop("__gap", "__member", "__least")
+
+    return (inner_cells(inner_cells(search)).join(placed.select(plat, plon, "level", "gx", "gy", "gz"),
+                                                  ["level", "gx", "gy", "gz"])
+            .select(*keys, plat, plon))
+
+
+def nearest_points(centroids: DataFrame, points: DataFrame,
+                   lat: str = "latitude", lon: str = "longitude",
+                   plat: str = "sensor_lat", plon: str = "sensor_lon",
+                   relative_error: float = 0.0, error_km: float = 0.0) -> DataFrame:
+    """The nearest point to each centroid by great-circle distance, with ``distance_km``.
+
+    Ties go to the smaller point latitude, then longitude.  ``centroids`` keeps
+    its other columns; every centroid gets a row when any point exists.
+
+    With an allowed error, some point at most ``d * (1 + relative_error) + error_km``
+    away is found, where ``d`` is the least distance, and fewer points are compared.
+    """
+    pairs = nearest_candidates(centroids, points, lat, lon, plat, plon, relative_error, error_km)
+    dist = haversine_km(F.col(lat), F.col(lon), F.col(plat), F.col(plon))
+    best = (pairs.groupBy(*centroids.columns)
                  .agg(F.min(F.struct(dist.alias("d"), F.col(plat).alias("a"),
                                      F.col(plon).alias("b"))).alias("best")))
-    return best.select(*keys, F.col("best.a").alias(plat), F.col("best.b").alias(plon),
+    return best.select(*centroids.columns, F.col("best.a").alias(plat), F.col("best.b").alias(plon),
                        F.col("best.d").alias("distance_km"))
 
 

@@ -147,13 +147,12 @@ SELECT * FROM d WHERE distance_km <= {DEFAULT_RADIUS_KM}
 """
 
 
-def approx_nearest_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A sensor point per centroid within the allowed error of the nearest; here the nearest."""
-    return nearest_sensor_per_zip(spark, tables_dir)
-
-
-# The exact nearest point is within every allowed error, so the exact answer is the check.
-APPROX_NEAREST_SENSOR_SQL = NEAREST_SENSOR_PER_ZIP_SQL
+def approx_nearest_sensor(spark: SparkSession, tables_dir: str, relative_error: float = 0.01,
+                          error_km: float = 0.1) -> DataFrame:
+    """A sensor point per centroid at most ``d * (1 + relative_error) + error_km`` away, ``d`` being the nearest's distance."""
+    cents, points = _ranged_centroids_and_points(spark, tables_dir)
+    return spatial.nearest_points(cents, points, relative_error=relative_error, error_km=error_km).select(
+        "zip", "latitude", "longitude", "sensor_lat", "sensor_lon", "distance_km")
 
 
 def anchor_nearest_gap(spark: SparkSession, tables_dir: str) -> DataFrame:

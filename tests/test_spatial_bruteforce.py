@@ -101,6 +101,32 @@ def test_nearest_points_matches_brute_force(frames):
         assert math.isclose(_haversine(x, y, ga, gb), d, rel_tol=1e-9, abs_tol=1e-9), z
 
 
+def test_approximate_search_keeps_its_error_bound_and_compares_fewer_points(frames):
+    _, _, c, p = frames
+    exact = {r[0]: r["distance_km"] for r in spatial.nearest_points(c, p).collect()}
+    near = {r[0]: r["distance_km"] for r in spatial.nearest_points(c, p, relative_error=0.3, error_km=5.0).collect()}
+    assert near.keys() == exact.keys()
+    assert all(exact[z] <= near[z] <= exact[z] * 1.3 + 5.0 for z in exact)
+
+
+def test_approximate_search_compares_fewer_points(spark):
+    # All points lie about ten degrees from the centroid, so nearly every box may hold the nearest.
+    arc = [(10.0 * math.cos(t / 300) * (1 + t * 1e-7), 10.0 * math.sin(t / 300)) for t in range(1800)]
+    p = spark.createDataFrame(arc, "sensor_lat double, sensor_lon double")
+    c = spark.createDataFrame([("middle", 0.0, 0.0)], "zip string, latitude double, longitude double")
+    few = spatial.nearest_candidates(c, p, relative_error=0.05, error_km=0.1).count()
+    assert 0 < few < spatial.nearest_candidates(c, p).count()
+
+
+def test_remote_centroid_meets_few_points(spark):
+    points = [(30 + i * 0.37 % 15, -120 + i * 0.61 % 40) for i in range(2000)]
+    p = spark.createDataFrame(points, "sensor_lat double, sensor_lon double")
+    c = spark.createDataFrame([("far", -35.0, 140.0)], "zip string, latitude double, longitude double")
+    assert spatial.nearest_candidates(c, p).count() < len(points) / 10
+    found = spatial.nearest_points(c, p).first()
+    assert found["distance_km"] == pytest.approx(min(_haversine(-35.0, 140.0, a, b) for a, b in points))
+
+
 def test_points_within_km_matches_brute_force(frames):
     cents, pts, c, p = frames
     radius = 25.0
