@@ -131,29 +131,39 @@ def latest_revisions(raw: DataFrame) -> DataFrame:
     return pick_latest(ordered)
 
 
-def pick_latest(rows: DataFrame) -> DataFrame:
-    """Reduce rows of ``REVISION_COLUMNS`` to the latest revision per key."""
+def pick_latest(rows: DataFrame, ties: tuple[str, ...] = ()) -> DataFrame:
+    """Reduce rows to the latest revision per key.
+
+    ``ties`` names further columns to keep.  The smallest of these, in turn, settle
+    what is still tied (null and NaN last).
+    """
     reading_order = F.when(~F.isnan("sample_measurement"), F.col("sample_measurement"))
     w = Window.partitionBy(*REVISION_KEY).orderBy(
         F.col("date_of_last_change").desc_nulls_last(),
         reading_order.desc_nulls_last(),
         F.col("units_of_measure").asc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in ties],
     )
     return (rows.withColumn("__rank", F.row_number().over(w))
                 .where(F.col("__rank") == 1)
-                .select(*REVISION_COLUMNS))
+                .select(*REVISION_COLUMNS, *ties))
+
+
+def hourly_values(latest: DataFrame) -> DataFrame:
+    """The rows with a real date, a valid ``hour`` and a value, from one revision per reading."""
+    value = F.col("sample_measurement")
+    return (latest.withColumn("hour", local_hour("time_local"))
+            .where(local_date("date_local").isNotNull() & F.col("hour").isNotNull()
+                   & value.isNotNull() & ~F.isnan(value)))
 
 
 def daily_summaries(latest: DataFrame) -> DataFrame:
     """One record per site, parameter, instrument, local day and unit.
 
-    ``latest`` holds one revision per reading.  Rows without a real date, a valid
-    hour or a value are no readings.  The hours of a day are the bits of one integer.
+    ``latest`` holds one revision per reading.  The hours of a day are the bits of one integer.
     """
     value = F.col("sample_measurement")
-    rows = (latest.withColumn("hour", local_hour("time_local"))
-            .where(local_date("date_local").isNotNull() & F.col("hour").isNotNull()
-                   & value.isNotNull() & ~F.isnan(value)))
+    rows = hourly_values(latest)
     hours = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("hour"))))
     top = F.max(F.struct(value.alias("value"), (-F.col("hour")).alias("hour")))
     keys = ["state_code", "county_code", "site_num", "parameter_code", "poc", "date_local", "units_of_measure"]

@@ -4,7 +4,7 @@ Every job reads a folder where files land, keeps its progress (and any
 aggregation state) in a checkpoint folder, and publishes each micro-batch
 with ``foreachBatch`` into a batch-scoped folder (see ``published``).  A job
 stopped at any point resumes from its checkpoint: each file is read by
-exactly one committed batch, and a replayed batch overwrites its own output.
+exactly one committed batch, and a replayed batch never counts twice.
 
 The ``run_*`` functions process everything that has arrived and return; the
 ``published_*`` functions read the current published table.
@@ -31,6 +31,7 @@ from airgrid.sources.readings import CORE_READING_COLUMNS, RAW_READING_TYPES
 from airgrid.streaming.published import (
     latest_batch_per_group,
     latest_per_key,
+    merge_batches,
     publish_batch,
     read_log,
 )
@@ -111,13 +112,22 @@ def run_sensor_month_sums(spark: SparkSession, landing: str, output: str, checkp
     sums = aggregates.sensor_month_sums(
         readings.typed_readings(reading_stream(spark, landing, files_per_batch)))
     _run(sums.writeStream.outputMode("update")
-             .foreachBatch(lambda df, batch_id: publish_batch(df, output, batch_id)),
+             .foreachBatch(lambda df, batch_id: _publish_sums(df, output, batch_id)),
          checkpoint)
 
 
+def _latest_sums(log: DataFrame) -> DataFrame:
+    return latest_per_key(log, aggregates.SENSOR_MONTH_KEYS)
+
+
+def _publish_sums(df: DataFrame, output: str, batch_id: int) -> None:
+    publish_batch(df, output, batch_id)
+    merge_batches(df.sparkSession, output, SUMS_SCHEMA, batch_id, _latest_sums)
+
+
 def published_sensor_month_sums(spark: SparkSession, output: str) -> DataFrame:
     """The current sensor-month table: each group's totals from its latest update."""
-    return latest_per_key(read_log(spark, output, SUMS_SCHEMA), aggregates.SENSOR_MONTH_KEYS)
+    return _latest_sums(read_log(spark, output, SUMS_SCHEMA))
 
 
 # Exposure table ------------------------------------------------------------
@@ -149,7 +159,7 @@ def run_exposure_table(spark: SparkSession, landing: str, zip_cells: DataFrame,
 
     def publish(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        publish_batch(df, sums_output, batch_id)
+        _publish_sums(df, sums_output, batch_id)
         current = published_sensor_month_sums(spark, sums_output)
         changed = df.where(F.col("sum").isNotNull() & F.col("cell").isNotNull())
         affected = _affected_zips(zip_cells, changed, tier_list).persist()
@@ -160,16 +170,21 @@ def run_exposure_table(spark: SparkSession, landing: str, zip_cells: DataFrame,
                                            if f.name not in ("zip", "retired")],
                                   F.lit(True).alias("retired"))
         publish_batch(rows.unionByName(markers), output, batch_id)
+        merge_batches(spark, output, EXPOSURE_SCHEMA, batch_id, _latest_exposure)
         affected.unpersist()
         df.unpersist()
 
     _run(sums.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
 
 
+def _latest_exposure(log: DataFrame) -> DataFrame:
+    """Each ZIP's rows from the latest batch that rebuilt it."""
+    return latest_batch_per_group(log, "zip").where(~F.col("retired"))
+
+
 def published_exposure_table(spark: SparkSession, output: str) -> DataFrame:
     """The current exposure table: each ZIP's rows from the latest batch that rebuilt it."""
-    latest = latest_batch_per_group(read_log(spark, output, EXPOSURE_SCHEMA), "zip")
-    return latest.where(~F.col("retired")).select(*tiers.EXPOSURE_COLUMNS)
+    return _latest_exposure(read_log(spark, output, EXPOSURE_SCHEMA)).select(*tiers.EXPOSURE_COLUMNS)
 
 
 # Home/work reports ---------------------------------------------------------
@@ -226,10 +241,12 @@ def run_latest_revisions(spark: SparkSession, landing: str, output: str, checkpo
     by revision order, not by arrival, so an older revision arriving late
     never replaces a newer one.
     """
-    _run(reading_stream(spark, landing, files_per_batch).writeStream.foreachBatch(
-        lambda df, batch_id: publish_batch(readings.latest_revisions(df), output, batch_id)),
-        checkpoint)
+    def publish(df: DataFrame, batch_id: int) -> None:
+        publish_batch(readings.latest_revisions(df), output, batch_id)
+        merge_batches(spark, output, REVISION_SCHEMA, batch_id, readings.pick_latest)
+
+    _run(reading_stream(spark, landing, files_per_batch).writeStream.foreachBatch(publish), checkpoint)
 
 
 def published_revisions(spark: SparkSession, output: str) -> DataFrame:
-    return readings.pick_latest(read_log(spark, output, REVISION_SCHEMA).drop("batch_id"))
+    return readings.pick_latest(read_log(spark, output, REVISION_SCHEMA))
