@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import random
+import struct
 
 from pyspark.sql import functions as F
 
-from airgrid.functions.geohash import GEOHASH_ALPHABET, geohash8
+from airgrid.functions.geohash import GEOHASH_ALPHABET, geohash8, with_geohash
 from airgrid.sources.sinks import split_for_database
 
 
+def _float32(value):
+    return struct.unpack("f", struct.pack("f", value))[0]
+
+
 def _bisect_geohash(lat, lon, length=8):
     """Textbook geohash: halve each interval, upper half-open half is bit 1."""
     lat_lo, lat_hi, lon_lo, lon_hi = -90.0, 90.0, -180.0, 180.0
@@ -71,3 +76,14 @@ def test_database_split_sets_aside_long_text_whole(spark):
     assert dict(accepted.dtypes)["counts"] == "int"
     back = sorted((r.zip, r.toxin) for r in rejected.collect())
     assert back == [("z19104", "x" * 51), ("z191040", "Ozone")]
+
+
+def test_rows_with_a_cell_are_found_without_hashing(spark):
+    """Filters, also those that Spark adds for a join, look at the coordinates alone."""
+    points = spark.createDataFrame([(40.2, -71.4), (None, 1.0), (90.0, 180.0)], "lat float, lon float")
+    cells = with_geohash(points, "lat", "lon")
+    assert [r["cell"] for r in cells.collect()] == [_bisect_geohash(*map(_float32, (40.2, -71.4))), None, "z" * 8]
+    joined = cells.where("cell is not null").join(cells.select("cell").distinct(), "cell", "left_semi")
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("floor" in line.lower() for line in filters)
