@@ -23,3 +23,8 @@ def test_latest_revisions_are_sorted_after_the_shuffle_only(raw, capsys):
     plan = plan_of(readings.latest_revisions(raw), capsys)
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Sort [" not in plan.split("Exchange hashpartitioning")[1]
+
+
+
+def test_daily_summaries_use_the_same_shuffle(raw, capsys):
+    assert plan_of(readings.daily_summaries(readings.latest_revisions(raw)), capsys).count("Exchange hashpartitioning") == 1
