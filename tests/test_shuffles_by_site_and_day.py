@@ -28,3 +28,18 @@ def test_latest_revisions_are_sorted_after_the_shuffle_only(raw, capsys):
 
 def test_daily_summaries_use_the_same_shuffle(raw, capsys):
     assert plan_of(readings.daily_summaries(readings.latest_revisions(raw)), capsys).count("Exchange hashpartitioning") == 1
+
+
+def test_copies_are_sorted_once_and_after_the_shuffle(raw, capsys):
+    plan = plan_of(readings.drop_overlapping_copies(raw), capsys)
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
+    assert "Sort [" not in plan.split("Exchange hashpartitioning")[1]
+
+
+def test_zeros_of_either_sign_are_copies(spark, raw):
+    # Made up for the test.
+    rows = spark.createDataFrame([(-0.0, "b.csv"), (0.0, "a.csv")], "sample_measurement double, source_file string")
+    found = readings.drop_overlapping_copies(raw.unionByName(rows, allowMissingColumns=True)).collect()
+    assert [(str(r["sample_measurement"]), r["source_file"]) for r in found] == [("0.0", "a.csv")]
+    found = readings.drop_overlapping_copies(raw.unionByName(rows.limit(1), allowMissingColumns=True)).collect()
+    assert str(found[0]["sample_measurement"]) == "0.0"
