@@ -20,15 +20,18 @@ def eight_hour_peaks(latest: DataFrame, min_hours: int) -> DataFrame:
     """The highest eight-hour mean of each series and day, among windows with ``min_hours`` values.
 
     A window belongs to the day it starts on, so each day is joined by the first
-    hours of the next.  One row then holds all values of a day's 24 windows, and a
-    long series is never gathered in one task.  The earliest of tied windows wins.
+    hours of the next.  Days are gathered into rows first, so a row per day is
+    exchanged and not one per hour.  One row then holds all values of a day's 24 windows,
+    and a long series is never gathered in one task.  The earliest of tied windows wins.
     """
-    hours = (hourly_values(latest).groupBy(*SERIES, local_date("date_local").alias("day"), "hour")
-             .agg(F.avg("sample_measurement").alias("value")))
-    places = F.array(F.struct("day", "hour", "value"),
-                     F.struct(F.date_sub("day", 1).alias("day"), (F.col("hour") + 24).alias("hour"), "value"))
-    days = (hours.select(*SERIES, F.inline(places)).where(F.col("hour") < 24 + WINDOW_HOURS - 1)
-            .groupBy(*SERIES, "day").agg(F.sort_array(F.collect_list(F.struct("hour", "value"))).alias("values")))
+    hours = (hourly_values(latest).groupBy(*SERIES, "date_local", "hour").agg(F.avg("sample_measurement").alias("value"))
+             .groupBy(*SERIES, "date_local").agg(F.collect_list(F.struct("hour", "value")).alias("values")))
+    day = local_date("date_local")
+    early = F.transform(F.filter("values", lambda v: v["hour"] < WINDOW_HOURS - 1),
+                        lambda v: F.struct((v["hour"] + 24).alias("hour"), v["value"].alias("value")))
+    places = F.array(F.struct(day.alias("day"), "values"), F.struct(F.date_sub(day, 1).alias("day"), early.alias("values")))
+    days = (hours.select(*SERIES, F.inline(places)).where(F.size("values") > 0)
+            .groupBy(*SERIES, "day").agg(F.sort_array(F.flatten(F.collect_list("values"))).alias("values")))
     windows = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda start: F.struct(
         start.alias("start"),
         F.filter("values", lambda v: (v["hour"] >= start) & (v["hour"] < start + WINDOW_HOURS)).alias("held")))

@@ -43,3 +43,8 @@ def test_zeros_of_either_sign_are_copies(spark, raw):
     assert [(str(r["sample_measurement"]), r["source_file"]) for r in found] == [("0.0", "a.csv")]
     found = readings.drop_overlapping_copies(raw.unionByName(rows.limit(1), allowMissingColumns=True)).collect()
     assert str(found[0]["sample_measurement"]) == "0.0"
+
+
+def test_eight_hour_peaks_exchange_days_and_not_hours(raw, capsys):
+    plan = plan_of(hourly.eight_hour_peaks(readings.latest_revisions(raw), 6), capsys)
+    assert plan.count("Exchange hashpartitioning") == 2
