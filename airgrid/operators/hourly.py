@@ -48,19 +48,25 @@ def by_wind_direction(latest: DataFrame, wind_codes: DataFrame) -> DataFrame:
     """The mean of each site's other readings per sector that the wind came from in the same hour.
 
     ``wind_codes`` (parameter_code) tells which readings are wind directions.  Both
-    sides are summed per hour first, so hours with many instruments make no pairs.
+    kinds are summed per hour first, so hours with many instruments make no pairs.  An
+    hour's sums then meet in one row, so the readings are worked through once.
     """
     value = F.col("sample_measurement")
     hour = [*SITE, "date_local", "hour"]
-    rows = hourly_values(latest)
+    codes = F.broadcast(wind_codes.select("parameter_code", F.lit(True).alias("wind")).distinct())
+    rows = (hourly_values(latest).dropna(subset=SITE).join(codes, "parameter_code", "left")
+            .where(F.col("wind").isNull() | value.between(0, 360)))
     sector = F.element_at(F.array(*map(F.lit, SECTORS)), (F.floor((value + 22.5) % 360 / 45) + 1).cast("int"))
-    wind = (rows.join(wind_codes, "parameter_code", "left_semi").where(value.between(0, 360))
-            .groupBy(*hour, sector.alias("sector")).agg(F.count("*").alias("winds")))
-    others = (rows.join(wind_codes, "parameter_code", "left_anti")
-              .groupBy(*hour, "parameter_code", "units_of_measure").agg(F.sum(value).alias("total"), F.count("*").alias("readings")))
-    pairs = F.sum(F.col("readings") * F.col("winds"))
-    return (others.join(wind, hour).groupBy(*SITE, "parameter_code", "units_of_measure", "sector")
-            .agg((F.sum(F.col("total") * F.col("winds")) / pairs).alias("average"), pairs.alias("pairs")))
+    sums = (rows.groupBy(*hour, "parameter_code", "units_of_measure", F.when(F.col("wind"), sector).alias("sector"))
+            .agg(F.sum(value).alias("total"), F.count("*").alias("readings")))
+    is_wind = F.col("sector").isNotNull()
+    hours = sums.groupBy(*hour).agg(
+        F.collect_list(F.when(is_wind, F.struct("sector", F.col("readings").alias("times")))).alias("winds"),
+        F.collect_list(F.when(~is_wind, F.struct("parameter_code", "units_of_measure", "total", "readings"))).alias("others"))
+    met = hours.where(F.size("winds") > 0).select(*SITE, "winds", F.inline("others")).select("*", F.inline("winds"))
+    pairs = F.sum(F.col("readings") * F.col("times"))
+    return met.groupBy(*SITE, "parameter_code", "units_of_measure", "sector").agg(
+        (F.sum(F.col("total") * F.col("times")) / pairs).alias("average"), pairs.alias("pairs"))
 
 
 def tier_errors(sums: DataFrame, tiers=DEFAULT_TIERS) -> DataFrame:

@@ -48,3 +48,9 @@ def test_zeros_of_either_sign_are_copies(spark, raw):
 def test_eight_hour_peaks_exchange_days_and_not_hours(raw, capsys):
     plan = plan_of(hourly.eight_hour_peaks(readings.latest_revisions(raw), 6), capsys)
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_wind_directions_meet_readings_without_another_shuffle(spark, raw, capsys):
+    codes = spark.createDataFrame([(1,)], "parameter_code int")
+    plan = plan_of(hourly.by_wind_direction(readings.latest_revisions(raw), codes), capsys)
+    assert sum("date_local" in part.split(")")[0] for part in plan.split("Exchange hashpartitioning(")[1:]) == 1
