@@ -211,13 +211,14 @@ def published_home_work_reports(spark: SparkSession, output: str) -> DataFrame:
 def run_reading_quarantine(spark: SparkSession, landing: str, quarantine_output: str,
                            typed_output: str, checkpoint: str,
                            files_per_batch: int | None = None) -> None:
-    """Validate arriving files: failing rows to the quarantine table, valid rows typed onward."""
+    """Validate arriving files: failing rows to the quarantine table, valid rows typed onward.
+
+    Each table's write reads the batch's files itself, which costs less than keeping the batch in memory.
+    """
     def publish(df: DataFrame, batch_id: int) -> None:
-        df = df.select(*CORE_READING_COLUMNS).persist()
-        bad, good = readings.quarantine_split(df)
+        bad, good = readings.typed_split(df)
         publish_batch(bad, quarantine_output, batch_id)
-        publish_batch(readings.typed_with_source(good), typed_output, batch_id)
-        df.unpersist()
+        publish_batch(good, typed_output, batch_id)
 
     _run(reading_stream(spark, landing, files_per_batch).writeStream.foreachBatch(publish),
          checkpoint)
