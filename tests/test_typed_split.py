@@ -12,3 +12,9 @@ def test_split_rows_equal_those_of_the_separate_steps(spark, small_dir):
     for found, expected in ((found_bad, bad), (found_good, readings.typed_with_source(good))):
         assert found.columns == expected.columns
         assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
+def test_each_text_is_parsed_once_per_row(spark, small_dir, capsys):
+    readings.typed_readings(spark.read.parquet(f"{small_dir}/hourly_readings.parquet")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("regexp_extract(time_local") == 1 and plan.count("RLIKE(") == 1
