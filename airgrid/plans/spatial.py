@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from airgrid.functions.geohash import geohash8
 from airgrid.functions.geo import haversine_km
 from airgrid.functions.parsing import float32_in_range, weighted_mean
-from airgrid.operators import spatial, tiers
+from airgrid.operators import aggregates, spatial, tiers
 from airgrid.plans import exposure, readings
 from airgrid.plans.sql_common import (
     CLEAN_GAZETTEER_SQL,
@@ -28,6 +28,7 @@ from airgrid.plans.sql_common import (
     geohash_sql,
     haversine_sql,
 )
+from airgrid.session import cut_lineage
 
 # Half-side in degrees of the fixed box around each centroid.
 DEFAULT_BOX_HALF_SIDE = 0.016
@@ -197,16 +198,16 @@ FROM near n LEFT JOIN best ON n.latitude = best.a AND n.longitude = best.b
 
 def zips_missed_across_edge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ZIPs served from a coarse tier, or not at all, although a sensor lies within 610 m."""
-    typed = readings.typed(spark, tables_dir)
-    positions = (typed.where(F.col("cell").isNotNull() & F.col("reading").isNotNull())
-                 .select(F.col("lat").cast("double").alias("sensor_lat"),
-                         F.col("lon").cast("double").alias("sensor_lon"))
-                 .distinct())
+    # One pass over the readings gives both the sensor positions and the groups that choose the tiers.
+    sums = cut_lineage(aggregates.sensor_month_sums(readings.typed(spark, tables_dir), keep=("lat", "lon")))
+    groups = tiers.occupied_groups(sums)
+    positions = groups.select(F.col("lat").cast("double").alias("sensor_lat"),
+                              F.col("lon").cast("double").alias("sensor_lon")).distinct()
     cells = exposure.zip_geohash_cells(spark, tables_dir)
     close = spatial.points_within_km(cells.select("zip", "latitude", "longitude"), positions,
                                      EDGE_RADIUS_KM)
     nearest = close.groupBy("zip").agg(F.min("distance_km").alias("nearest_km"))
-    chosen = tiers.zip_match_tiers(cells, tiers.occupied_groups(exposure._sums(spark, tables_dir)))
+    chosen = tiers.zip_match_tiers(cells, groups)
     return (nearest.join(chosen, "zip", "left")
                    .where(F.col("distance").isNull() | (F.col("distance") != F.lit("610m")))
                    .select("zip", "distance", "nearest_km"))
