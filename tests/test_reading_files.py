@@ -41,6 +41,16 @@ def test_headers_may_differ_in_spelling_and_order(spark, tmp_path):
     assert "RLIKE" in scan.split("PartitionFilters")[1].split("PushedFilters")[0]
 
 
+def test_tasks_write_no_small_file_per_source_file(spark, tmp_path):
+    rows = [READING | {"source_file": f} for f in ("a/x.csv", "b/y.csv")] * 8
+    spark.createDataFrame(rows).repartition(4).write.parquet(str(tmp_path / "in"))
+    jobs.ingest_job(spark, str(tmp_path / "in"), str(tmp_path / "by_file"), "parquet")
+    jobs.ingest_job(spark, str(tmp_path / "in"), str(tmp_path / "whole"), "parquet", by_file=False)
+    assert len(list((tmp_path / "by_file").glob("file=*/*.parquet"))) == 2
+    assert not list((tmp_path / "whole").glob("file=*"))
+    assert spark.read.parquet(str(tmp_path / "by_file")).count() == spark.read.parquet(str(tmp_path / "whole")).count() == 16
+
+
 @pytest.mark.parametrize("fmt", ["csv", "parquet"])
 def test_a_missing_column_is_named(spark, tmp_path, fmt):
     for i, lacking in enumerate([None, "sample_measurement"]):
