Hold a row per day for eight-hour peaks (daily_eight_hour_peaks)

Symptom: Finding eight-hour peaks spills to disk on large tables.
Evidence: On 10.7 million readings one task held up to 604 MB: a group for every hour and lists of a day's values, on top of the sort that picks the latest revisions.
Fix: Add up a day's readings in one row with a place for each hour, and join the next day's first hours by place instead of in lists.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2092 -> 1324 s, shuffle 4.30 -> 3.18 GB, spill 0.60 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 1711 -> 856 MB; at 6 GB of input CPU 10516 -> 6378 s, shuffle 25.78 -> 19.17 GB, spill 20.03 -> 0.27 GB, read 3.39 -> 3.39 GB, longest task 38 -> 27 s, peak JVM execution memory of a task 2080 -> 1095 MB; with hot keys, at 1 GB of input CPU 1973 -> 1404 s, shuffle 4.30 -> 3.18 GB, spill 0.73 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 1711 -> 856 MB.

@@ -12,6 +12,7 @@ from airgrid.operators.tiers import DEFAULT_TIERS, GROUP_KEYS, occupied_groups
 
 SITE = ["state_code", "county_code", "site_num"]
 SERIES = [*SITE, "parameter_code", "poc", "units_of_measure"]
+DAY_HOURS = 24
 WINDOW_HOURS = 8
 SECTORS = ["N", "NE", "E", "SE", "S", "SW", "W", "NW"]
 
@@ -20,23 +21,24 @@ def eight_hour_peaks(latest: DataFrame, min_hours: int) -> DataFrame:
     """The highest eight-hour mean of each series and day, among windows with ``min_hours`` values.
 
     A window belongs to the day it starts on, so each day is joined by the first
-    hours of the next.  Days are gathered into rows first, so a row per day is
-    exchanged and not one per hour.  One row then holds all values of a day's 24 windows,
-    and a long series is never gathered in one task.  The earliest of tied windows wins.
+    hours of the next.  A day's readings are added up in one row with a place for each hour,
+    so a task holds and exchanges days and not hours, and a long series is never gathered
+    in one task.  The earliest of tied windows wins.
     """
-    hours = (hourly_values(latest).groupBy(*SERIES, "date_local", "hour").agg(F.avg("sample_measurement").alias("value"))
-             .groupBy(*SERIES, "date_local").agg(F.collect_list(F.struct("hour", "value")).alias("values")))
-    day = local_date("date_local")
-    early = F.transform(F.filter("values", lambda v: v["hour"] < WINDOW_HOURS - 1),
-                        lambda v: F.struct((v["hour"] + 24).alias("hour"), v["value"].alias("value")))
-    places = F.array(F.struct(day.alias("day"), "values"), F.struct(F.date_sub(day, 1).alias("day"), early.alias("values")))
-    days = (hours.select(*SERIES, F.inline(places)).where(F.size("values") > 0)
-            .groupBy(*SERIES, "day").agg(F.sort_array(F.flatten(F.collect_list("values"))).alias("values")))
-    windows = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda start: F.struct(
-        start.alias("start"),
-        F.filter("values", lambda v: (v["hour"] >= start) & (v["hour"] < start + WINDOW_HOURS)).alias("held")))
+    hour_means = [F.avg(F.when(F.col("hour") == h, F.col("sample_measurement"))) for h in range(DAY_HOURS)]
+    hours = hourly_values(latest).groupBy(*SERIES, "date_local").agg(F.array(*hour_means).alias("values"))
+    day, nothing = local_date("date_local"), F.lit(None).cast("double")
+    own = F.concat("values", F.array_repeat(nothing, WINDOW_HOURS - 1))
+    early = F.concat(F.array_repeat(nothing, DAY_HOURS), F.slice("values", 1, WINDOW_HOURS - 1))
+    places = F.array(F.struct(day.alias("day"), own.alias("values")), F.struct(F.date_sub(day, 1).alias("day"), early.alias("values")))
+    # Only one of the rows that meet here has a value for an hour.
+    joined = [F.max(F.get("values", F.lit(h))) for h in range(DAY_HOURS + WINDOW_HOURS - 1)]
+    days = (hours.select(*SERIES, F.inline(places)).where(F.exists("values", lambda v: v.isNotNull()))
+            .groupBy(*SERIES, "day").agg(F.array(*joined).alias("values")))
+    windows = F.transform(F.sequence(F.lit(0), F.lit(DAY_HOURS - 1)), lambda start: F.struct(
+        start.alias("start"), F.array_compact(F.slice("values", start + 1, WINDOW_HOURS)).alias("held")))
     means = F.transform(F.filter(windows, lambda w: F.size(w["held"]) >= min_hours), lambda w: F.struct(
-        (F.aggregate(w["held"], F.lit(0.0), lambda total, v: total + v["value"]) / F.size(w["held"])).alias("mean"),
+        (F.aggregate(w["held"], F.lit(0.0), lambda total, v: total + v) / F.size(w["held"])).alias("mean"),
         (-w["start"]).alias("start")))
     return (days.select(*SERIES, "day", means.alias("means")).where(F.size("means") > 0)
             .withColumn("best", F.array_max("means"))

@@ -34,3 +34,13 @@ def test_windows_run_past_midnight_and_start_in_empty_hours(spark):
     # The window from 18:00 ends at 01:59 and is the first with four values; those from 18 to 23 all count.
     by_day = {r["date_local"]: (r["peak"], r["peak_hour"], r["windows"]) for r in found}
     assert by_day == {"2018-02-01": ((1 + 4 * 4) / 5, 23, 6), "2018-02-02": (4.0, 0, 1)}
+
+
+def test_readings_of_an_hour_are_averaged_and_null_keys_are_a_series(spark):
+    rows = _latest(spark, (OZONE, None, "2018-02-01", "1:00", 1.0), (OZONE, None, "2018-02-01", "01:00", 3.0),
+                   (OZONE, None, "2018-02-01", "01:30", 5.0), (OZONE, None, "2018-02-01", "02:00", 5.0),
+                   (OZONE, 1, "2018-02-01", "02:00", float("nan")), (OZONE, 1, "2018-02-30", "02:00", 9.0), (OZONE, 1, None, "02:00", 9.0))
+    found = hourly.eight_hour_peaks(rows, 2).collect()
+    # Windows from 18:00 on the day before to 01:00 hold one hour or two.
+    by_day = {(r["poc"], r["date_local"]): (r["peak"], r["peak_hour"], r["windows"]) for r in found}
+    assert by_day == {(None, "2018-01-31"): (4.0, 19, 5), (None, "2018-02-01"): (4.0, 0, 2)}

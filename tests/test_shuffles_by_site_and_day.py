@@ -50,6 +50,13 @@ def test_eight_hour_peaks_exchange_days_and_not_hours(raw, capsys):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_eight_hour_peaks_hold_a_row_per_day_and_no_lists(raw, capsys):
+    plan = plan_of(hourly.eight_hour_peaks(readings.latest_revisions(raw), 6), capsys)
+    keys = [line.split("keys=[")[1].split("]")[0] for line in plan.splitlines() if "Aggregate(keys=[" in line]
+    assert len(keys) == 4 and not any("hour#" in k for k in keys)
+    assert "collect_list" not in plan
+
+
 def test_wind_directions_meet_readings_without_another_shuffle(spark, raw, capsys):
     codes = spark.createDataFrame([(1,)], "parameter_code int")
     plan = plan_of(hourly.by_wind_direction(readings.latest_revisions(raw), codes), capsys)
