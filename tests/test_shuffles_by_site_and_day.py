@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from airgrid.operators import hourly, readings
+from airgrid.operators.partitioning import by_site_and_day
 from airgrid.sources.readings import RAW_READING_TYPES
 
 
@@ -36,6 +37,14 @@ def test_copies_are_sorted_once_and_after_the_shuffle(raw, capsys):
     assert "Sort [" not in plan.split("Exchange hashpartitioning")[1]
 
 
+def test_what_changes_by_the_hour_lies_together_in_the_shuffle_only(raw):
+    assert by_site_and_day(raw).columns[:5] == ["date_local", "time_local", "date_gmt", "time_gmt", "date_of_last_change"]
+    assert by_site_and_day(raw).columns[-2:] == ["uncertainty", "sample_measurement"]
+    assert by_site_and_day(raw.select(readings.REVISION_COLUMNS)).columns[:3] == ["date_local", "time_local", "date_of_last_change"]
+    assert readings.drop_overlapping_copies(raw).columns == raw.columns
+    assert readings.latest_revisions(raw).columns == readings.REVISION_COLUMNS
+
+
 def test_zeros_of_either_sign_are_copies(spark, raw):
     # Made up for the test.
     rows = spark.createDataFrame([(-0.0, "b.csv"), (0.0, "a.csv")], "sample_measurement double, source_file string")
