@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from airgrid.operators.readings import REVISION_COLUMNS, latest_revisions
 from airgrid.plans import exposure, jobs, readings, stored
 from airgrid.sources.sinks import write_parquet
 from support import assert_same_rows, duck_frame
@@ -12,6 +13,7 @@ from support import assert_same_rows, duck_frame
 CASES = [
     (stored.quarantine_invalid_readings, readings.QUARANTINE_INVALID_READINGS_SQL),
     (stored.ingest_reading_shards, readings.INGEST_READING_SHARDS_SQL),
+    (stored.latest_reading_revisions, readings.LATEST_READING_REVISIONS_SQL),
     (stored.clean_zip_gazetteer, exposure.CLEAN_ZIP_GAZETTEER_SQL),
     (stored.build_exposure_table, exposure.BUILD_EXPOSURE_TABLE_SQL),
 ]
@@ -48,3 +50,34 @@ def test_runs_of_an_earlier_call_are_gone(spark, small_dir, tmp_path):
     rows = spark.read.parquet(table)
     assert [r["run"] for r in rows.select("run").distinct().collect()] == [1]
     assert rows.count() == exposure.build_exposure_table(spark, small_dir).count()
+
+
+def test_an_upsert_shuffles_new_rows_only(spark, tmp_path, capsys):
+    # Made-up readings: a revised hour, one that an older revision reaches late, one without a site, and a new one.
+    def rows(*some):
+        return spark.createDataFrame([(site, "001", "0001", 1, 1, "2018-01-01", hour, value, "ppm", changed) for site, hour, value, changed in some],
+                                     "state_code string, county_code string, site_num string, parameter_code int, poc int, date_local string, "
+                                     "time_local string, sample_measurement double, units_of_measure string, date_of_last_change string")
+
+    def values(path):
+        return {r["time_local"]: r["sample_measurement"] for r in spark.read.parquet(str(path)).collect()}
+
+    latest = {"01:00": 10.0, "02:00": 2.0, "03:00": 30.0, "04:00": 4.0}
+    old = rows(("01", "01:00", 1.0, "2018-02-01"), ("01", "02:00", 2.0, "2018-02-01"), (None, "03:00", 3.0, None))
+    new = rows(("01", "01:00", 10.0, "2018-03-01"), ("01", "02:00", 20.0, "2018-01-02"), (None, "03:00", 30.0, "2018-01-02"), ("02", "04:00", 4.0, None))
+    name = f"upserted_{tmp_path.name}"
+    jobs.revisions_upsert(spark, None, old, f"{name}_1", str(tmp_path / "1"))
+    latest_revisions(new, spark.table(f"{name}_1").select(REVISION_COLUMNS)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.index("Union") < plan.index("Exchange") and "Bucketed: true" in plan
+
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for n in (partitions, "3"):  # with 3, the stored buckets don't fit and have to be shuffled
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            jobs.revisions_upsert(spark, f"{name}_1", new, f"{name}_2", str(tmp_path / "2"))
+            assert values(tmp_path / "2") == latest
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    jobs.revisions_upsert(spark, None, new.unionByName(spark.read.parquet(str(tmp_path / "1"))), f"{name}_3", str(tmp_path / "3"))
+    assert values(tmp_path / "3") == latest
